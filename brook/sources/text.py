@@ -25,3 +25,27 @@ def read_lines(spark: SparkSession, *paths: str) -> DataFrame:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """A Parquet table ``<tables_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+
+
+def table_stream(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The Parquet table ``<tables_dir>/<name>.parquet`` read as a file stream.
+
+    The schema is taken from the table's footer once and then fixed; files that later appear
+    under the same name pattern are picked up batch by batch.
+    """
+    schema = read_table(spark, tables_dir, name).schema
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(tables_dir)
+
+
+def text_file_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = 2) -> DataFrame:
+    """Lines of text files arriving under ``folder`` as a stream, ``file_name, value``.
+
+    Lines end at line feeds only, so a carriage return stays inside its line.
+    """
+    reader = spark.readStream.schema(LINE_SCHEMA).option("lineSep", "\n").option("recursiveFileLookup", "true")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.text(folder).select(F.col("_metadata.file_path").alias("file_name"), "value")
