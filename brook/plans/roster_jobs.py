@@ -98,3 +98,89 @@ def approx_age_threshold_numeric(spark: SparkSession, tables_dir: str) -> DataFr
     ages = _ages(spark, tables_dir).where(F.col("name").isNotNull()).select(strict_integer("age").alias("age"))
     approx = approx_tail_threshold(ages, "age", TAIL)
     return with_bands(approx, "threshold", "age").select("n", "threshold", "low", "mid", "high")
+
+
+# Reference SQL (DuckDB, tables as views under their names): the literal window formulation.
+
+_FIELDS_SQL = """
+    SELECT file_name, value,
+           CASE WHEN value = '' THEN [''] WHEN regexp_replace(value, ' +$', '') = '' THEN []::VARCHAR[]
+                ELSE string_split(regexp_replace(value, ' +$', ''), ' ') END AS f
+    FROM roster_lines
+"""
+
+ROSTER_PARSE_PERMISSIVE_SQL = f"""
+SELECT file_name, f[1] AS id, f[2] AS name, f[3] AS age, f[4] AS sex FROM ({_FIELDS_SQL})
+"""
+
+ROSTER_PARSE_REJECTS_SQL = f"""
+SELECT file_name, value, len(f)::INT AS fields FROM ({_FIELDS_SQL}) WHERE len(f) < 4
+"""
+
+_TEXT_AGE_WINDOWS_SQL = f"""
+    SELECT file_name, id, name, age,
+           count(name) OVER () AS total,
+           count(name) OVER (ORDER BY age ASC NULLS FIRST RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS current
+    FROM ({ROSTER_PARSE_PERMISSIVE_SQL})
+"""
+
+_SHARE_SQL = "CASE WHEN total = 0 THEN NULL ELSE (total - current)::DOUBLE / total END"
+
+ROSTER_AGE_CUMULATIVE_ROWS_SQL = f"""
+SELECT file_name, id, age, total, current, {_SHARE_SQL} AS share FROM ({_TEXT_AGE_WINDOWS_SQL})
+"""
+
+ROSTER_AGE_DISTRIBUTION_SQL = f"""
+SELECT age, count(name)::BIGINT AS rows, any_value(total) AS total, any_value(current) AS cumulative,
+       any_value({_SHARE_SQL}) AS share
+FROM ({_TEXT_AGE_WINDOWS_SQL})
+WHERE age IS NOT NULL
+GROUP BY age
+"""
+
+ROSTER_TAIL_AGES_SQL = f"""
+SELECT age, cumulative, share FROM ({ROSTER_AGE_DISTRIBUTION_SQL}) WHERE share <= 0.125
+"""
+
+
+def _bands_sql(threshold: str, label: str) -> str:
+    half = f"({threshold} // 2)"
+    return (
+        f"'0<{label}<=' || {half} AS low, {half} || '<{label}<=' || ({half} * 2) AS mid, "
+        f"'{label}>' || ({half} * 2) AS high"
+    )
+
+
+ROSTER_AGE_THRESHOLD_BANDS_SQL = f"""
+SELECT threshold, {_bands_sql('CAST(threshold AS BIGINT)', 'age')}
+FROM (
+    SELECT min(age) FILTER (WHERE age IS NOT NULL AND {_SHARE_SQL} <= 0.125) AS threshold
+    FROM ({_TEXT_AGE_WINDOWS_SQL})
+)
+"""
+
+ROSTER_AGE_THRESHOLD_BANDS_NUMERIC_SQL = f"""
+SELECT threshold, {_bands_sql('threshold', 'age')}
+FROM (
+    SELECT min(age) FILTER (WHERE age IS NOT NULL AND {_SHARE_SQL} <= 0.125) AS threshold
+    FROM (
+        SELECT age, count(name) OVER () AS total,
+               count(name) OVER (ORDER BY age ASC NULLS FIRST RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS current
+        FROM (
+            SELECT name, CASE WHEN regexp_full_match(age, '[+-]?[0-9]+') THEN TRY_CAST(age AS BIGINT) END AS age
+            FROM ({ROSTER_PARSE_PERMISSIVE_SQL})
+        )
+    )
+)
+"""
+
+ROSTER_THRESHOLD_SWEEP_SQL = f"""
+SELECT tail, threshold,
+       {_bands_sql("CASE WHEN regexp_full_match(threshold, '[+-]?[0-9]+') THEN TRY_CAST(threshold AS BIGINT) END", 'age')}
+FROM (
+    SELECT t.tail, min(w.age) FILTER (WHERE w.age IS NOT NULL AND
+           CASE WHEN w.total = 0 THEN NULL ELSE (w.total - w.current)::DOUBLE / w.total END <= t.tail) AS threshold
+    FROM ({_TEXT_AGE_WINDOWS_SQL}) AS w, (VALUES (0.01::DOUBLE), (0.05), (0.125), (0.25), (0.5)) AS t(tail)
+    GROUP BY t.tail
+)
+"""

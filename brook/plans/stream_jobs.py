@@ -238,3 +238,112 @@ def message_value_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``word, cnt`` over chat-lines values, ASCII-whitespace tokens, empties dropped."""
     chat = read_table(spark, tables_dir, "topic_messages").where(F.col("topic") == CHAT_TOPIC)
     return word_count(chat.select(decode_utf8("value").alias("value")), "value", rule="whitespace", drop_empty=True)
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the final results.
+
+def _decoded_sql(col: str) -> str:
+    """Bytes decoded as UTF-8 with each 0xFF byte (the malformed byte in recorded topics) as U+FFFD."""
+    spaced = f"regexp_replace(hex({col}), '(..)', '\\1 ', 'g')"
+    return f"decode(unhex(replace(replace({spaced}, 'FF ', 'EFBFBD '), ' ', '')))"
+
+
+_SEP = r"[ \t\n\x0B\f\r]"
+_NONEMPTY = f"list_filter(regexp_split_to_array(value, '{_SEP}+'), lambda x: x <> '')"
+_WHITESPACE_KEEP = (
+    f"CASE WHEN value = '' THEN [''] WHEN regexp_replace(value, '{_SEP}+$', '') = '' THEN []::VARCHAR[] "
+    f"ELSE regexp_split_to_array(regexp_replace(value, '{_SEP}+$', ''), '{_SEP}') END"
+)
+
+DECODE_MESSAGES_SQL = f"""
+SELECT topic, partition, "offset", "timestamp", {_decoded_sql('key')} AS key, {_decoded_sql('value')} AS value
+FROM topic_messages
+"""
+
+MESSAGE_ARCHIVE_JSON_SQL = DECODE_MESSAGES_SQL
+
+MESSAGE_LOG_SQL = f"""
+SELECT topic, partition, "offset",
+       'key=' || coalesce(key, 'null') || '  value=' || coalesce(value, 'null') AS line
+FROM ({DECODE_MESSAGES_SQL})
+"""
+
+EVENTS_MESSAGE_LOG_SQL = """
+SELECT event_id, 'key=' || coalesce(user_id::VARCHAR, 'null') || '  value=' || coalesce(props, 'null') AS line FROM events
+"""
+
+MESSAGE_VALUE_WORD_COUNT_SQL = f"""
+SELECT word, count(*)::BIGINT AS cnt
+FROM (SELECT unnest({_NONEMPTY}) AS word
+      FROM (SELECT {_decoded_sql('value')} AS value FROM topic_messages WHERE topic = 'chat-lines'))
+GROUP BY word
+"""
+
+RUNNING_MESSAGE_WORD_COUNT_SQL = MESSAGE_VALUE_WORD_COUNT_SQL
+
+MESSAGE_CONSUMED_OFFSETS_SQL = """
+SELECT topic, partition, (max("offset") + 1)::BIGINT AS next_offset, count(DISTINCT "offset")::BIGINT AS messages
+FROM topic_messages GROUP BY topic, partition
+"""
+
+MESSAGE_RUNNING_COUNT_BY_KEY_SQL = f"""
+SELECT topic, {_decoded_sql('key')} AS key, count(*)::BIGINT AS cnt FROM topic_messages GROUP BY ALL
+"""
+
+MESSAGE_RUNNING_BYTES_BY_KEY_SQL = f"""
+SELECT {_decoded_sql('key')} AS key, count(*)::BIGINT AS messages, sum(coalesce(octet_length(value), 0))::BIGINT AS bytes
+FROM topic_messages GROUP BY ALL
+"""
+
+
+def _windows_sql(source: str, time_us: str, keys: str, size_s: int, slide_s: int) -> str:
+    """Counts per window of ``size_s`` seconds sliding by ``slide_s``, over ``source``."""
+    steps = ", ".join(f"({k})" for k in range(size_s // slide_s))
+    return f"""
+    SELECT to_timestamp(start_s) AS window_start, to_timestamp(start_s + {size_s}) AS window_end, {keys}, count(*)::BIGINT AS cnt
+    FROM (
+        SELECT (floor({time_us} / {slide_s * 1_000_000}) - k) * {slide_s} AS start_s, {keys}
+        FROM ({source}), (VALUES {steps}) AS steps(k)
+        WHERE {time_us} IS NOT NULL
+    )
+    GROUP BY ALL
+    """
+
+
+_LINE_WORDS_SQL = f"SELECT arrived_at, unnest({_WHITESPACE_KEEP}) AS word FROM stream_lines"
+
+SLIDING_WORD_COUNT_SQL = _windows_sql(_LINE_WORDS_SQL, "epoch_us(arrived_at)", "word", 2, 1)
+TUMBLING_WORD_COUNT_SQL = _windows_sql(_LINE_WORDS_SQL, "epoch_us(arrived_at)", "word", 2, 2)
+SLIDING_WORD_COUNT_HOURLY_SQL = _windows_sql(_LINE_WORDS_SQL, "epoch_us(arrived_at)", "word", 7200, 3600)
+
+SLIDING_WORD_COUNT_LINES_SQL = f"""
+SELECT window_start, word, 'WordWithCount{{word=''' || word || ''', count=' || cnt || '}}' AS line
+FROM ({SLIDING_WORD_COUNT_SQL})
+"""
+
+RUNNING_WORD_COUNT_SQL = f"""
+SELECT word, count(*)::BIGINT AS cnt FROM (SELECT unnest({_NONEMPTY}) AS word FROM stream_lines) GROUP BY word
+"""
+
+RUNNING_WORD_COUNT_PER_RECORD_SQL = f"""
+SELECT seq, pos, word, (row_number() OVER (PARTITION BY word ORDER BY seq, pos))::BIGINT AS cnt
+FROM (SELECT seq, (unnest(generate_series(0, len(t) - 1)))::INT AS pos, unnest(t) AS word
+      FROM (SELECT seq, {_NONEMPTY} AS t FROM stream_lines))
+"""
+
+EVENTS_RUNNING_COUNT_BY_TYPE_SQL = "SELECT event_type, count(*)::BIGINT AS cnt FROM events GROUP BY event_type"
+
+EVENTS_SLIDING_COUNT_BY_TYPE_SQL = _windows_sql("SELECT ts, event_type FROM events", "epoch_us(ts)", "event_type", 2, 1)
+
+MESSAGE_SLIDING_COUNT_BY_KEY_SQL = _windows_sql(
+    f'SELECT "timestamp", {_decoded_sql("key")} AS key FROM topic_messages', 'epoch_us("timestamp")', "key", 2, 1
+)
+
+MESSAGE_SLIDING_WORD_COUNT_SQL = _windows_sql(
+    f"""SELECT "timestamp", unnest({_WHITESPACE_KEEP}) AS word
+        FROM (SELECT "timestamp", {_decoded_sql('value')} AS value FROM topic_messages WHERE topic = 'chat-lines')""",
+    'epoch_us("timestamp")',
+    "word",
+    2,
+    1,
+)

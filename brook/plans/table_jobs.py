@@ -108,3 +108,108 @@ def lineitem_pearson_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def lineitem_spearman_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``i, j, r``: Spearman matrix of the four lineitem measures."""
     return correlation_matrix(_lineitem_measures(spark, tables_dir), list(LINEITEM_MEASURES), "spearman")
+
+
+# Reference SQL (DuckDB, tables as views under their names).
+
+def _numeric_threshold_sql(table: str, key: str, counted: str) -> str:
+    return f"""
+    SELECT min({key}) FILTER (WHERE {key} IS NOT NULL AND
+           CASE WHEN total = 0 THEN NULL ELSE (total - current)::DOUBLE / total END <= 0.125) AS threshold,
+           any_value(total) AS total,
+           max(total - current) FILTER (WHERE {key} IS NOT NULL AND
+           CASE WHEN total = 0 THEN NULL ELSE (total - current)::DOUBLE / total END <= 0.125) AS above
+    FROM (
+        SELECT {key}, count({counted}) OVER () AS total,
+               count({counted}) OVER (ORDER BY {key} ASC NULLS FIRST RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS current
+        FROM {table}
+    )
+    """
+
+
+def _bands_sql(threshold: str, label: str) -> str:
+    half = f"({threshold} // 2)"
+    return (
+        f"'0<{label}<=' || {half} AS low, {half} || '<{label}<=' || ({half} * 2) AS mid, "
+        f"'{label}>' || ({half} * 2) AS high"
+    )
+
+
+PART_SIZE_THRESHOLD_BANDS_SQL = f"""
+SELECT threshold, {_bands_sql('threshold', 'p_size')} FROM ({_numeric_threshold_sql('part', 'p_size', 'p_name')})
+"""
+
+UPLOAD_SIZE_THRESHOLD_BANDS_SQL = f"""
+SELECT threshold, {_bands_sql('threshold', 'size_bytes')}
+FROM ({_numeric_threshold_sql('upload_files', 'size_bytes', 'file_name')})
+"""
+
+ORDERS_PRICE_TAIL_THRESHOLD_SQL = f"""
+SELECT threshold, coalesce(total, 0)::BIGINT AS total, above::BIGINT AS above
+FROM ({_numeric_threshold_sql('orders', 'o_totalprice', 'o_orderkey')})
+"""
+
+UPLOAD_BYTES_BY_USER_SQL = """
+SELECT user_id, count(*)::BIGINT AS files, sum(size_bytes)::BIGINT AS bytes FROM upload_files GROUP BY user_id
+"""
+
+_DENSE_SQL = """
+CASE WHEN features IS NULL THEN NULL
+     WHEN features.type = 1 THEN features."values"
+     ELSE list_transform(range(8), lambda k: coalesce(features."values"[list_position(features.indices, k::INT)], 0.0))
+END
+"""
+
+DENSE_FEATURE_VECTORS_SQL = f"SELECT row_id, {_DENSE_SQL} AS dense FROM feature_rows"
+
+SPARSE_FEATURE_VECTORS_SQL = f"""
+SELECT row_id,
+       len(dense)::INT AS size,
+       list_filter(range(len(dense)), lambda k: dense[k + 1] <> 0.0)::INT[] AS indices,
+       list_transform(list_filter(range(len(dense)), lambda k: dense[k + 1] <> 0.0), lambda k: dense[k + 1]) AS "values"
+FROM ({DENSE_FEATURE_VECTORS_SQL})
+"""
+
+
+def _pearson_sql(long_sql: str) -> str:
+    """Pearson cells over ``rid, i, x`` rows: a self-join per row id, then ``corr`` per pair."""
+    return f"""
+    WITH long AS ({long_sql})
+    SELECT a.i::INT AS i, b.i::INT AS j,
+           CASE WHEN a.i = b.i THEN 1.0
+                WHEN var_pop(a.x) = 0 OR var_pop(b.x) = 0 THEN 'NaN'::DOUBLE
+                ELSE corr(a.x, b.x) END AS r
+    FROM long AS a JOIN long AS b ON a.rid = b.rid
+    GROUP BY a.i, b.i
+    """
+
+
+def _ranked_sql(long_sql: str) -> str:
+    """``rid, i, x`` with x replaced by its average rank within feature i."""
+    return f"""
+    SELECT rid, i, rank() OVER (PARTITION BY i ORDER BY x) + (count(*) OVER (PARTITION BY i, x) - 1) / 2.0 AS x
+    FROM ({long_sql})
+    """
+
+
+_FEATURE_LONG_SQL = f"""
+    SELECT row_id AS rid, unnest(range(8)) AS i, unnest({_DENSE_SQL}) AS x FROM feature_rows WHERE features IS NOT NULL
+"""
+
+FEATURE_PEARSON_MATRIX_SQL = _pearson_sql(_FEATURE_LONG_SQL)
+FEATURE_SPEARMAN_MATRIX_SQL = _pearson_sql(_ranked_sql(_FEATURE_LONG_SQL))
+
+EMBEDDING_PEARSON_MATRIX_SQL = _pearson_sql("""
+    SELECT vec_id AS rid, unnest(range(64)) AS i, unnest(embedding)::DOUBLE AS x
+    FROM embeddings
+    WHERE embedding IS NOT NULL AND len(embedding) = 64 AND len(list_filter(embedding, lambda v: v IS NULL)) = 0
+""")
+
+_LINEITEM_LONG_SQL = """
+    SELECT rid, unnest(range(4)) AS i, unnest([l_quantity, l_extendedprice, l_discount, l_tax]) AS x
+    FROM (SELECT row_number() OVER () AS rid, * FROM lineitem
+          WHERE l_quantity IS NOT NULL AND l_extendedprice IS NOT NULL AND l_discount IS NOT NULL AND l_tax IS NOT NULL)
+"""
+
+LINEITEM_PEARSON_MATRIX_SQL = _pearson_sql(_LINEITEM_LONG_SQL)
+LINEITEM_SPEARMAN_MATRIX_SQL = _pearson_sql(_ranked_sql(_LINEITEM_LONG_SQL))

@@ -60,3 +60,71 @@ def documents_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return docs.select("doc_id", F.posexplode(document_lines("text")).alias("line_no", "value")).select(
         "doc_id", (F.col("line_no") + 1).cast("int").alias("line_no"), "value"
     )
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what each job returns.
+
+def _space_tokens_sql(col: str) -> str:
+    trimmed = f"regexp_replace({col}, ' +$', '')"
+    return (
+        f"CASE WHEN {col} = '' THEN [''] WHEN {trimmed} = '' THEN []::VARCHAR[] "
+        f"ELSE string_split({trimmed}, ' ') END"
+    )
+
+
+def _whitespace_tokens_sql(col: str) -> str:
+    sep = r"[ \t\n\x0B\f\r]"
+    trimmed = f"regexp_replace({col}, '{sep}+$', '')"
+    return (
+        f"CASE WHEN {col} = '' THEN [''] WHEN {trimmed} = '' THEN []::VARCHAR[] "
+        f"ELSE regexp_split_to_array({trimmed}, '{sep}') END"
+    )
+
+
+def _nonempty_tokens_sql(col: str) -> str:
+    return rf"list_filter(regexp_split_to_array({col}, '[ \t\n\x0B\f\r]+'), lambda x: x <> '')"
+
+
+BATCH_WORD_COUNT_SQL = f"""
+SELECT word, count(*)::BIGINT AS cnt
+FROM (SELECT unnest({_space_tokens_sql('value')}) AS word FROM text_lines)
+GROUP BY word
+"""
+
+BATCH_WORD_COUNT_WHITESPACE_SQL = f"""
+SELECT word, count(*)::BIGINT AS cnt
+FROM (SELECT unnest({_nonempty_tokens_sql('value')}) AS word FROM text_lines)
+GROUP BY word
+"""
+
+LINE_TOKENS_SPACE_SQL = f"""
+SELECT file_name, line_no, (unnest(generate_series(0, len(t) - 1)))::INT AS pos, unnest(t) AS token
+FROM (SELECT file_name, line_no, {_space_tokens_sql('value')} AS t FROM text_lines)
+"""
+
+LINE_TOKENS_WHITESPACE_SQL = f"""
+SELECT file_name, line_no, (unnest(generate_series(0, len(t) - 1)))::INT AS pos, unnest(t) AS token
+FROM (SELECT file_name, line_no, {_whitespace_tokens_sql('value')} AS t FROM text_lines)
+"""
+
+PER_FILE_WORD_COUNT_SQL = f"""
+SELECT file_name, word, count(*)::BIGINT AS cnt
+FROM (SELECT file_name, unnest({_space_tokens_sql('value')}) AS word FROM text_lines)
+GROUP BY file_name, word
+"""
+
+WORD_COUNT_TOP_PREVIEW_SQL = f"""
+SELECT (row_number() OVER (ORDER BY cnt DESC, word ASC))::INT AS rank, word, cnt
+FROM ({BATCH_WORD_COUNT_SQL}) AS counts
+ORDER BY cnt DESC, word ASC
+LIMIT 20
+"""
+
+DOCUMENTS_WORD_COUNT_SQL = f"""
+SELECT word, count(*)::BIGINT AS cnt
+FROM (
+    SELECT unnest({_space_tokens_sql('line')}) AS word
+    FROM (SELECT unnest(string_split(regexp_replace(text, '\\n$', ''), chr(10))) AS line FROM documents)
+)
+GROUP BY word
+"""
