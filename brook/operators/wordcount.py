@@ -54,9 +54,9 @@ def word_count(
 
 def document_word_count(df: DataFrame, text: str = "text", rule: str = "space") -> DataFrame:
     """Word count over documents cut into lines at each line feed; a null text gives no lines."""
-    per_line = F.flatten(F.transform(document_lines(text), lambda line: token_array(line, rule)))
+    lines = df.select(F.explode(document_lines(text)).alias("_line"))
     return (
-        df.select(F.explode(per_line).alias("word"))
+        lines.select(F.explode(token_array("_line", rule)).alias("word"))
         .groupBy("word")
         .agg(F.count(F.lit(1)).alias("cnt"))
     )

@@ -100,12 +100,13 @@ def sliding_word_count_hourly(spark: SparkSession, tables_dir: str) -> DataFrame
 def sliding_word_count_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``window_start, word, line``: each window's count printed as ``WordWithCount{...}``.
 
-    The printed lines are written through a single writer into one text file.
+    The printed lines are written through a single writer into one text file; the counting
+    before it stays parallel.
     """
     counts = sliding_word_count(spark, tables_dir)
     lines = counts.select("window_start", "word", word_with_count_line(F.col("word"), F.col("cnt")).alias("line"))
     run = run_folder(spark, "sliding_word_count_lines")
-    lines.select("line").coalesce(1).write.option("lineSep", "\n").text(f"{run}/lines")
+    lines.select("line").repartition(1).write.option("lineSep", "\n").text(f"{run}/lines")
     return lines
 
 

@@ -99,11 +99,14 @@ def per_record_word_counts(stream: DataFrame, order: str = "seq", text: str = "v
 
     # Defined here so that it is shipped to the executors with the query.
     def count_occurrences(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        frames = list(batches)
+        occurrences = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+        if len(occurrences) > 1:
+            occurrences = occurrences.sort_values(["seq", "pos"], kind="stable")
         before = state.get[0] if state.exists else 0
-        occurrences = pd.concat(list(batches), ignore_index=True).sort_values(["seq", "pos"], kind="stable")
-        occurrences["cnt"] = before + np.arange(1, len(occurrences) + 1, dtype="int64")
-        state.update((int(before + len(occurrences)),))
-        yield occurrences[["seq", "pos", "word", "cnt"]]
+        after = before + len(occurrences)
+        state.update((after,))
+        yield occurrences.assign(cnt=np.arange(before + 1, after + 1, dtype="int64"))
 
     return tokens.groupBy("word").applyInPandasWithState(
         count_occurrences,
