@@ -71,3 +71,8 @@ def top_words(counts: DataFrame, n: int = 20) -> DataFrame:
     top = counts.orderBy(F.col("cnt").desc(), F.col("word").asc()).limit(n)
     order = Window.orderBy(F.col("cnt").desc(), F.col("word").asc())
     return top.select(F.row_number().over(order).cast("int").alias("rank"), "word", "cnt")
+
+
+def preview(df: DataFrame, order: Sequence[str], n: int = 20) -> DataFrame:
+    """The first ``n`` rows in the order of ``order``: a repeatable look at a result."""
+    return df.orderBy(*order).limit(n)

@@ -19,3 +19,12 @@ def finish(query: StreamingQuery) -> StreamingQuery:
     if error is not None:
         raise RuntimeError(f"stream {query.name or query.id} failed: {error}")
     return query
+
+
+def write_each(stream, handler, checkpoint: str, trigger: str | None = "5 seconds") -> StreamingQuery:
+    """Calls ``handler(row)`` for every row on the executors, batch by batch.
+
+    ``handler`` may also be an object with ``open``, ``process`` and ``close`` methods, as
+    ``DataStreamWriter.foreach`` accepts. Delivery is at least once: a replayed batch calls it again.
+    """
+    return start(stream.writeStream.foreach(handler), checkpoint, trigger)

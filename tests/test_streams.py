@@ -145,3 +145,19 @@ def test_keyed_running_sum_with_a_weight(spark, folder):
     snaps = read_snapshots(spark, f"{folder}/out", snapshot_schema(updates))
     got = {r.key: (r.messages, r.bytes) for r in latest_totals(snaps, ["key"], ["messages", "bytes"]).collect()}
     assert got == {"a": (2, 5), None: (2, 1), "": (1, 0)}
+
+
+def test_write_each_calls_a_function_per_row(spark, folder):
+    from brook.streaming.runs import write_each
+
+    src = f"{folder}/in"
+    _lines(src, 0, ["a", "b"])
+    _lines(src, 1, ["c"])
+    out = Path(folder) / "seen"
+    out.mkdir()
+
+    def handler(row):
+        (out / f"{row.seq}.txt").write_text(row.value)
+
+    finish(write_each(_stream(spark, src), handler, f"{folder}/ck", trigger=None))
+    assert sorted(p.read_text() for p in out.iterdir()) == ["a", "b", "c"]
