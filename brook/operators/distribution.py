@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from brook.functions.text import strict_integer
+from brook.session import checkpoint_root
 
 # Above this many groups the per-group offsets are joined with a shuffle instead of broadcast.
 BROADCAST_GROUP_LIMIT = 100_000
@@ -48,6 +49,7 @@ def cumulative_distribution(
     ``(total - cumulative) / total`` and null when ``total`` is 0. With ``groups`` each group
     has its own ordering and totals.
     """
+    checkpoint_root(df.sparkSession)
     measure = F.count(F.col(counted)) if counted else F.count(F.lit(1))
     per_key = df.groupBy(*groups, key).agg(measure.alias("rows"))
     order = [F.col(g).asc_nulls_first() for g in groups] + [F.col(key).asc_nulls_first()]

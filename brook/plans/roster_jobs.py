@@ -20,7 +20,7 @@ from brook.operators.distribution import (
     with_bands,
 )
 from brook.sources.roster import parse_roster, roster_rejects
-from brook.sources.text import read_table
+from brook.sources.text import read_lines, read_table
 
 TAIL = 0.125
 SWEEP_TAILS = (0.01, 0.05, 0.125, 0.25, 0.5)
@@ -30,6 +30,16 @@ def _roster(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "roster_lines")
 
 
+def threshold_bands_of_files(spark: SparkSession, *paths: str, numeric: bool = False, strict: bool = False) -> DataFrame:
+    """The threshold-and-bands job over roster text files read with a one-column string schema.
+
+    ``strict`` fails on a line with fewer than four fields; ``numeric`` orders ages as numbers.
+    """
+    roster = parse_roster(read_lines(spark, *paths), mode="strict" if strict else "permissive")
+    ages = roster.select("name", strict_integer("age").alias("age") if numeric else F.col("age"))
+    return threshold_bands(ages, "age", "name", TAIL, label="age")
+
+
 def roster_parse_permissive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``file_name, id, name, age, sex``; missing fields are null."""
     return parse_roster(_roster(spark, tables_dir), mode="permissive")

@@ -7,6 +7,7 @@ which on a cluster is a shared file system every executor can reach.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -41,13 +42,19 @@ def local_session(cores: int = 8, checkpoint_dir: str | None = None, app: str =
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder for job state, as the session names it in ``spark.checkpoint.dir``."""
+    """The shared folder for job state, as the session names it in ``spark.checkpoint.dir``.
+
+    A local-mode session without one gets a new temporary folder, since its executors share
+    the machine; on a cluster the setting is required.
+    """
     root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder (for example on HDFS or S3) "
-            "that every executor can reach"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a shared folder (for example on HDFS or S3) "
+                "that every executor can reach"
+            )
+        root = tempfile.mkdtemp(prefix="brook-")
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

@@ -136,3 +136,22 @@ def test_roster_parse_modes(spark):
     with pytest.raises(Exception, match="fewer than 4 fields"):
         parse_roster(df, mode="strict").collect()
     assert parse_roster(df.limit(1), mode="strict").count() == 1
+
+
+def test_threshold_job_over_roster_text_files(spark, tmp_path):
+    from brook.plans.roster_jobs import threshold_bands_of_files
+
+    (tmp_path / "a.txt").write_text("\n".join(ROSTER[:4]) + "\n", encoding="utf-8")
+    (tmp_path / "b.txt").write_text("\n".join(ROSTER[4:]), encoding="utf-8")
+    row = threshold_bands_of_files(spark, str(tmp_path), strict=True).first()
+    assert (row.threshold, row.mid) == ("30", "15<age<=30")
+    assert threshold_bands_of_files(spark, str(tmp_path), numeric=True).first().threshold == 30
+
+
+def test_read_lines_keeps_the_file_of_each_line(spark, tmp_path):
+    from brook.sources.text import read_lines
+
+    (tmp_path / "one.txt").write_text("x y\n\nz", encoding="utf-8")
+    rows = read_lines(spark, str(tmp_path / "one.txt")).collect()
+    assert [r.value for r in rows] == ["x y", "", "z"]
+    assert all(r.file_name.endswith("one.txt") for r in rows)
