@@ -60,6 +60,17 @@ def roster_age_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dist.where(F.col("age").isNotNull()).select("age", "rows", "total", "cumulative", "share")
 
 
+def roster_age_distribution_numeric(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``age, rows, total, cumulative, share`` for each distinct integer age, ordered as numbers.
+
+    Ages that do not read as base-10 integers count as null ages: they sort before all and
+    add to every cumulative count, but get no row of their own.
+    """
+    ages = _ages(spark, tables_dir).select("name", strict_integer("age").alias("age"))
+    dist = cumulative_distribution(ages, "age", "name")
+    return dist.where(F.col("age").isNotNull()).select("age", "rows", "total", "cumulative", "share")
+
+
 def roster_tail_ages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``age, cumulative, share`` for the ages whose share of rows above is at most 12.5%."""
     dist = cumulative_distribution(_ages(spark, tables_dir), "age", "name")
@@ -194,3 +205,18 @@ FROM (
     GROUP BY t.tail
 )
 """
+
+ROSTER_AGE_DISTRIBUTION_NUMERIC_SQL = f"""
+SELECT age, count(name)::BIGINT AS rows, any_value(total) AS total, any_value(current) AS cumulative,
+       any_value({_SHARE_SQL}) AS share
+FROM (
+    SELECT name, age, count(name) OVER () AS total,
+           count(name) OVER (ORDER BY age ASC NULLS FIRST RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS current
+    FROM (
+        SELECT name, CASE WHEN regexp_full_match(age, '[+-]?[0-9]+') THEN TRY_CAST(age AS BIGINT) END AS age
+        FROM ({ROSTER_PARSE_PERMISSIVE_SQL})
+    )
+)
+WHERE age IS NOT NULL
+GROUP BY age
+"""

@@ -47,6 +47,42 @@ def upload_bytes_by_user(spark: SparkSession, tables_dir: str) -> DataFrame:
     return keyed_sum(files, ["user_id"], F.col("size_bytes"), count_name="files", sum_name="bytes")
 
 
+def upload_duplicate_content(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``md5, files, owners, size_bytes, wasted_bytes`` for content stored more than once.
+
+    Files with the same ``md5`` hold the same content; every copy after the first wastes its
+    size. Deleted files are left out, since their storage is being released. Aggregated
+    before the shuffle, so one very common content costs one row per partition.
+    """
+    files = read_table(spark, tables_dir, "upload_files").where(~F.col("deleted"))
+    per_content = files.groupBy("md5").agg(
+        F.count(F.lit(1)).alias("files"),
+        F.count_distinct("user_id").alias("owners"),
+        F.max("size_bytes").alias("size_bytes"),
+    )
+    return per_content.where(F.col("files") > 1).select(
+        "md5", "files", "owners", "size_bytes", ((F.col("files") - 1) * F.col("size_bytes")).alias("wasted_bytes")
+    )
+
+
+# Above this many users the account table is joined with a shuffle instead of broadcast.
+BROADCAST_USER_LIMIT = 2_000_000
+
+
+def upload_orphan_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``user_id, files, bytes`` per owner id that has files but no account in ``upload_users``.
+
+    The files are first summed per owner, so the anti join sees one row per owner; the
+    account ids are broadcast only after counting them.
+    """
+    files = read_table(spark, tables_dir, "upload_files").select("user_id", "size_bytes")
+    per_owner = keyed_sum(files, ["user_id"], F.col("size_bytes"), count_name="files", sum_name="bytes")
+    users = read_table(spark, tables_dir, "upload_users").select("user_id").distinct()
+    if users.limit(BROADCAST_USER_LIMIT + 1).count() <= BROADCAST_USER_LIMIT:
+        users = F.broadcast(users)
+    return per_owner.join(users, per_owner["user_id"].eqNullSafe(users["user_id"]), "left_anti")
+
+
 def _features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "feature_rows")
 
@@ -213,3 +249,16 @@ _LINEITEM_LONG_SQL = """
 
 LINEITEM_PEARSON_MATRIX_SQL = _pearson_sql(_LINEITEM_LONG_SQL)
 LINEITEM_SPEARMAN_MATRIX_SQL = _pearson_sql(_ranked_sql(_LINEITEM_LONG_SQL))
+
+UPLOAD_DUPLICATE_CONTENT_SQL = """
+SELECT md5, count(*)::BIGINT AS files, count(DISTINCT user_id)::BIGINT AS owners, max(size_bytes) AS size_bytes,
+       ((count(*) - 1) * max(size_bytes))::BIGINT AS wasted_bytes
+FROM upload_files WHERE NOT deleted GROUP BY md5 HAVING count(*) > 1
+"""
+
+UPLOAD_ORPHAN_FILES_SQL = """
+SELECT user_id, count(*)::BIGINT AS files, sum(size_bytes)::BIGINT AS bytes
+FROM upload_files AS f
+WHERE NOT EXISTS (SELECT 1 FROM upload_users AS u WHERE u.user_id IS NOT DISTINCT FROM f.user_id)
+GROUP BY user_id
+"""
