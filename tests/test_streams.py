@@ -161,3 +161,26 @@ def test_write_each_calls_a_function_per_row(spark, folder):
 
     finish(write_each(_stream(spark, src), handler, f"{folder}/ck", trigger=None))
     assert sorted(p.read_text() for p in out.iterdir()) == ["a", "b", "c"]
+
+
+def test_archive_restart_adds_no_row_twice(spark, folder):
+    src, out, ck = f"{folder}/in", f"{folder}/json", f"{folder}/ck"
+    _messages(src, 0, [(b"k", b"a", "t", 0, 0), (b"k", b"b", "t", 0, 1)])
+    finish(write_archive(read_message_files(spark, src, max_files_per_trigger=1), out, ck))
+    _messages(src, 1, [(b"k", b"c", "t", 0, 2)])
+    finish(write_archive(read_message_files(spark, src, max_files_per_trigger=1), out, ck))
+    finish(write_archive(read_message_files(spark, src, max_files_per_trigger=1), out, ck))
+    assert sorted(r.value for r in read_archive(spark, out).collect()) == ["a", "b", "c"]
+
+
+def test_utc_instant_ignores_the_session_time_zone(spark):
+    from brook.functions.time import utc_instant
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        df = spark.sql("SELECT timestamp_ntz'2026-11-01 08:30:00.000001' AS t")
+        micros = df.select(F.unix_micros(utc_instant(F.col("t"))).alias("m")).first().m
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert micros == int(dt.datetime(2026, 11, 1, 8, 30, tzinfo=UTC).timestamp()) * 1_000_000 + 1
