@@ -121,7 +121,7 @@ def approx_age_threshold_numeric(spark: SparkSession, tables_dir: str) -> DataFr
     return with_bands(approx, "threshold", "age").select("n", "threshold", "low", "mid", "high")
 
 
-# Reference SQL (DuckDB, tables as views under their names): the literal window formulation.
+# SQL stating each result (DuckDB, tables as views under their names): the literal window formulation.
 
 _FIELDS_SQL = """
     SELECT file_name, value,

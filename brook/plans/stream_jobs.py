@@ -241,7 +241,7 @@ def message_value_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return word_count(chat.select(decode_utf8("value").alias("value")), "value", rule="whitespace", drop_empty=True)
 
 
-# Reference SQL (DuckDB, tables as views under their names) for the final results.
+# SQL stating the final results (DuckDB, tables as views under their names).
 
 def _decoded_sql(col: str) -> str:
     """Bytes decoded as UTF-8 with each 0xFF byte (the malformed byte in recorded topics) as U+FFFD."""

@@ -146,7 +146,7 @@ def lineitem_spearman_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return correlation_matrix(_lineitem_measures(spark, tables_dir), list(LINEITEM_MEASURES), "spearman")
 
 
-# Reference SQL (DuckDB, tables as views under their names).
+# SQL stating each result (DuckDB, tables as views under their names).
 
 def _numeric_threshold_sql(table: str, key: str, counted: str) -> str:
     return f"""

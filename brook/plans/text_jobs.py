@@ -62,7 +62,7 @@ def documents_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB, tables as views under their names) stating what each job returns.
+# SQL stating what each job returns (DuckDB, tables as views under their names).
 
 def _space_tokens_sql(col: str) -> str:
     trimmed = f"regexp_replace({col}, ' +$', '')"

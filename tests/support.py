@@ -1,4 +1,4 @@
-"""Helpers shared by the tests: the tables folder, DuckDB reference results, row comparison."""
+"""Helpers shared by the tests: the tables folder, DuckDB results, row comparison."""
 
 from __future__ import annotations
 

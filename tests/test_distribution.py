@@ -31,7 +31,7 @@ def _roster(spark, lines):
     return spark.createDataFrame([("class.txt", v) for v in lines], "file_name string, value string")
 
 
-def test_roster_fixture_threshold_and_bands(spark):
+def test_eight_student_roster_threshold_and_bands(spark):
     ages = parse_roster(_roster(spark, ROSTER)).select("name", "age")
     row = threshold_bands(ages, "age", "name", 0.125, label="age").first()
     assert row.asDict() == {"threshold": "30", "low": "0<age<=15", "mid": "15<age<=30", "high": "age>30"}

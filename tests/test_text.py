@@ -41,9 +41,9 @@ def test_nonempty_tokens_drop_every_empty_piece(spark):
 
 
 def test_sample_word_count(spark):
-    lines = spark.createDataFrame([("hello flink",), ("hello spark",), ("hello scala",), ("hello java",)], "value string")
+    lines = spark.createDataFrame([("hello kite",), ("hello spark",), ("hello scala",), ("hello java",)], "value string")
     got = {r.word: r.cnt for r in word_count(lines).collect()}
-    assert got == {"hello": 4, "flink": 1, "spark": 1, "scala": 1, "java": 1}
+    assert got == {"hello": 4, "kite": 1, "spark": 1, "scala": 1, "java": 1}
 
 
 def test_word_count_keeps_case_accents_and_empty_tokens(spark):
