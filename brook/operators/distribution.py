@@ -78,7 +78,7 @@ def cumulative_distribution(
     placed = running.join(F.broadcast(offsets), "_bucket").withColumn("_global", F.col("_running") + F.col("_offset"))
 
     if not groups:
-        result = placed.select(*groups, key, "rows", F.col("_all").alias("total"), F.col("_global").alias("cumulative"))
+        result = placed.select(key, "rows", F.col("_all").alias("total"), F.col("_global").alias("cumulative"))
     else:
         group_order = Window.orderBy(*[F.col(g).asc_nulls_first() for g in groups])
         starts = (
@@ -134,7 +134,7 @@ def with_bands(df: DataFrame, threshold: str, label: str, parse_text: bool = Fal
     half = F.expr("_bands_value div 2")
     double = half * 2
     return staged.select(
-        *[c for c in df.columns],
+        *df.columns,
         F.concat(F.lit(f"0<{label}<="), half.cast("string")).alias("low"),
         F.concat(half.cast("string"), F.lit(f"<{label}<="), double.cast("string")).alias("mid"),
         F.concat(F.lit(f"{label}>"), double.cast("string")).alias("high"),
