@@ -133,7 +133,11 @@ def embedding_pearson_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _lineitem_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
     items = read_table(spark, tables_dir, "lineitem").select(*LINEITEM_MEASURES)
-    return items.dropna(subset=list(LINEITEM_MEASURES))
+    # Plain null checks reach the Parquet scan as pushed filters; dropna() would not.
+    complete = F.col(LINEITEM_MEASURES[0]).isNotNull()
+    for measure in LINEITEM_MEASURES[1:]:
+        complete = complete & F.col(measure).isNotNull()
+    return items.where(complete)
 
 
 def lineitem_pearson_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
