@@ -74,27 +74,33 @@ def running_word_count_per_record(spark: SparkSession, tables_dir: str) -> DataF
     return spark.read.schema(records.schema).parquet(f"{run}/out")
 
 
-def _sliding(spark: SparkSession, tables_dir: str, job: str, size: str, slide: str) -> DataFrame:
+def _sliding(
+    spark: SparkSession, tables_dir: str, job: str, size: str, slide: str, watermark: str | None = None
+) -> DataFrame:
     lines = table_stream(spark, tables_dir, "stream_lines").select("arrived_at", "value")
-    updates = windowed_word_counts(lines, "arrived_at", "value", size, slide)
+    updates = windowed_word_counts(lines, "arrived_at", "value", size, slide, watermark)
     return _final(spark, job, updates, ["window_start", "word"], ["window_end", "cnt"]).select(
         "window_start", "window_end", "word", "cnt"
     )
 
 
-def sliding_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``window_start, window_end, word, cnt`` in 2 s windows sliding by 1 s on receipt time."""
-    return _sliding(spark, tables_dir, "sliding_word_count", "2 seconds", "1 second")
+def sliding_word_count(spark: SparkSession, tables_dir: str, watermark: str | None = None) -> DataFrame:
+    """``window_start, window_end, word, cnt`` in 2 s windows sliding by 1 s on receipt time.
+
+    Without ``watermark`` every line counts however late, and window state is kept; with a
+    delay such as ``"5 minutes"`` state is dropped once the watermark passes a window.
+    """
+    return _sliding(spark, tables_dir, "sliding_word_count", "2 seconds", "1 second", watermark)
 
 
-def tumbling_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+def tumbling_word_count(spark: SparkSession, tables_dir: str, watermark: str | None = None) -> DataFrame:
     """``window_start, window_end, word, cnt`` in non-overlapping 2 s windows."""
-    return _sliding(spark, tables_dir, "tumbling_word_count", "2 seconds", "2 seconds")
+    return _sliding(spark, tables_dir, "tumbling_word_count", "2 seconds", "2 seconds", watermark)
 
 
-def sliding_word_count_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+def sliding_word_count_hourly(spark: SparkSession, tables_dir: str, watermark: str | None = None) -> DataFrame:
     """``window_start, window_end, word, cnt`` in 2 h windows sliding by 1 h."""
-    return _sliding(spark, tables_dir, "sliding_word_count_hourly", "2 hours", "1 hour")
+    return _sliding(spark, tables_dir, "sliding_word_count_hourly", "2 hours", "1 hour", watermark)
 
 
 def sliding_word_count_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -49,3 +49,12 @@ def text_file_stream(spark: SparkSession, folder: str, max_files_per_trigger: in
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.text(folder).select(F.col("_metadata.file_path").alias("file_name"), "value")
+
+
+def read_socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
+    """Lines from a TCP text server, ``value``, as a stream.
+
+    Spark reads a socket on the driver and cannot replay it after a failure, so this suits
+    development and demos; production line streams should come from files or Kafka.
+    """
+    return spark.readStream.format("socket").option("host", host).option("port", str(port)).load()
