@@ -19,7 +19,8 @@ from brook.operators.distribution import (
     threshold_sweep,
     with_bands,
 )
-from brook.sources.roster import parse_roster, roster_rejects
+from brook.session import run_folder
+from brook.sources.roster import parse_roster, quarantine, roster_rejects
 from brook.sources.text import read_lines, read_table
 
 TAIL = 0.125
@@ -46,8 +47,15 @@ def roster_parse_permissive(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def roster_parse_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``file_name, value, fields``: lines with fewer than four fields."""
-    return roster_rejects(_roster(spark, tables_dir))
+    """``file_name, value, fields``: lines with fewer than four fields, written to a quarantine folder.
+
+    The rows returned are the quarantine read back; the strict parse fails exactly when it is
+    not empty.
+    """
+    rejects = roster_rejects(_roster(spark, tables_dir))
+    path = f"{run_folder(spark, 'roster_quarantine')}/rejects"
+    quarantine(rejects, path)
+    return spark.read.schema(rejects.schema).parquet(path)
 
 
 def _ages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -54,13 +54,13 @@ def _final(spark: SparkSession, job: str, updates: DataFrame, keys: list[str], v
 
 def running_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``word, cnt``: final totals of the running word count over the line stream."""
-    lines = table_stream(spark, tables_dir, "stream_lines").select("value")
+    lines = table_stream(spark, tables_dir, "stream_lines", columns=["value"])
     return _final(spark, "running_word_count", running_word_counts(lines), ["word"], ["cnt"])
 
 
 def running_word_count_batch_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``word, cnt, batch_id``: the totals each micro-batch changed, one folder per batch."""
-    lines = table_stream(spark, tables_dir, "stream_lines").select("value")
+    lines = table_stream(spark, tables_dir, "stream_lines", columns=["value"])
     _, snaps = _run_snapshots(spark, "running_word_count_batch_snapshots", running_word_counts(lines))
     return snaps
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -27,13 +29,21 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def table_stream(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def table_stream(
+    spark: SparkSession,
+    tables_dir: str,
+    name: str,
+    max_files_per_trigger: int | None = None,
+    columns: Sequence[str] | None = None,
+) -> DataFrame:
     """The Parquet table ``<tables_dir>/<name>.parquet`` read as a file stream.
 
-    The schema is taken from the table's footer once and then fixed; files that later appear
-    under the same name pattern are picked up batch by batch.
+    The schema is taken from the table's footer once and then fixed, narrowed to ``columns``
+    when given; files that later appear under the same name pattern are picked up batch by batch.
     """
     schema = read_table(spark, tables_dir, name).schema
+    if columns is not None:
+        schema = StructType([schema[c] for c in columns])
     reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))

@@ -184,3 +184,22 @@ def test_utc_instant_ignores_the_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert micros == int(dt.datetime(2026, 11, 1, 8, 30, tzinfo=UTC).timestamp()) * 1_000_000 + 1
+
+
+def test_text_file_stream_counts_each_file_once_across_a_restart(spark, folder):
+    from brook.sources.text import text_file_stream
+
+    src, out, ck = Path(folder) / "files", f"{folder}/out", f"{folder}/ck"
+    src.mkdir()
+    (src / "a.txt").write_text("x y\tx\r\n", encoding="utf-8")
+    (src / "b.txt").write_text("y\x0bz", encoding="utf-8")
+
+    def run():
+        updates = running_word_counts(text_file_stream(spark, str(src), max_files_per_trigger=1).select("value"))
+        finish(write_snapshots(updates, out, ck))
+        snaps = read_snapshots(spark, out, snapshot_schema(updates))
+        return {r.word: r.cnt for r in latest_totals(snaps, ["word"], ["cnt"]).collect()}
+
+    assert run() == {"x": 2, "y": 2, "z": 1}
+    (src / "c.txt").write_text("x\n", encoding="utf-8")
+    assert run() == {"x": 3, "y": 2, "z": 1}
