@@ -18,8 +18,12 @@ RULES = {"space": SPACE, "whitespace": ASCII_WHITESPACE}
 
 
 def token_array(text: Column | str, rule: str = "space", drop_empty: bool = False) -> Column:
-    """The tokens of a line under a separator rule (``space`` or ``whitespace``)."""
-    separator = RULES[rule]
+    """The tokens of a line under a separator rule.
+
+    ``rule`` is ``space`` (U+0020 only), ``whitespace`` (one ASCII whitespace character) or a
+    Java regular expression matching one separator.
+    """
+    separator = RULES.get(rule, rule)
     return nonempty_tokens(text, separator) if drop_empty else split_tokens(text, separator)
 
 

@@ -69,13 +69,19 @@ def windowed_counts(
 
 def windowed_word_counts(
     stream: DataFrame,
-    time: str,
+    time: str | None,
     text: str = "value",
     size: str = "2 seconds",
     slide: str | None = "1 second",
     watermark: str | None = None,
 ) -> DataFrame:
-    """Streaming ``window_start, window_end, word, cnt``: ASCII-whitespace tokens, empties kept."""
+    """Streaming ``window_start, window_end, word, cnt``: ASCII-whitespace tokens, empties kept.
+
+    ``time=None`` windows on processing time: each micro-batch is stamped with the time it
+    runs, so the trigger interval should not exceed the slide.
+    """
+    if time is None:
+        stream, time = stream.withColumn("received_at", F.current_timestamp()), "received_at"
     tokens = stream.select(F.col(time), F.explode(token_array(text, "whitespace", drop_empty=False)).alias("word"))
     return windowed_counts(tokens, time, ["word"], size, slide, watermark)
 

@@ -203,3 +203,14 @@ def test_text_file_stream_counts_each_file_once_across_a_restart(spark, folder):
     assert run() == {"x": 2, "y": 2, "z": 1}
     (src / "c.txt").write_text("x\n", encoding="utf-8")
     assert run() == {"x": 3, "y": 2, "z": 1}
+
+
+def test_processing_time_windows_hold_every_token_twice(spark, folder):
+    src = f"{folder}/in"
+    _lines(src, 0, ["a b", "a"])
+    updates = windowed_word_counts(_stream(spark, src), None, "value", "2 seconds", "1 second")
+    finish(write_snapshots(updates, f"{folder}/out", f"{folder}/ck"))
+    snaps = read_snapshots(spark, f"{folder}/out", snapshot_schema(updates))
+    final = latest_totals(snaps, ["window_start", "word"], ["window_end", "cnt"])
+    totals = {r.word: r.total for r in final.groupBy("word").agg(F.sum("cnt").alias("total")).collect()}
+    assert totals == {"a": 4, "b": 2}

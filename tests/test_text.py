@@ -100,3 +100,9 @@ def test_per_file_counts_sum_to_the_batch_count(spark):
     total = per_file.groupBy("word").agg(F.sum("cnt").alias("cnt"))
     assert {(r.word, r.cnt) for r in total.collect()} == {(r.word, r.cnt) for r in word_count(df).collect()}
     assert per_file.where("file_name = 'F1'").count() == 1
+
+
+def test_custom_separator(spark):
+    df = spark.createDataFrame([("a,b,,c,",)], "value string")
+    got = {r.word: r.cnt for r in word_count(df, rule=",").collect()}
+    assert got == {"a": 1, "b": 1, "": 1, "c": 1}
