@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from brook.sources.messages import MESSAGE_SCHEMA, read_message_files
+from brook.sources.messages import read_message_files
 from brook.streaming.counts import per_record_word_counts, running_totals, running_word_counts, windowed_word_counts
 from brook.streaming.messages import consumed_offsets, log_lines, read_archive, track_offsets, write_archive, write_log
 from brook.streaming.runs import finish, start
