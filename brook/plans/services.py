@@ -1,10 +1,10 @@
 """Long-running stream jobs started from the command line.
 
-    spark-submit --packages org.apache.spark:spark-sql-kafka-0-10_2.13:<spark version> \\
-        -m brook.plans.services message-log --servers broker1:9092,broker2:9092 --topics file-events,audit \\
+    spark-submit --packages org.apache.spark:spark-sql-kafka-0-10_2.13:<spark version> --py-files brook.zip \\
+        brook/plans/services.py message-log --servers broker1:9092,broker2:9092 --topics file-events,audit \\
         --out hdfs:///logs/messages --checkpoint hdfs:///checkpoints/message-log
 
-    spark-submit -m brook.plans.services word-count --files hdfs:///incoming/text \\
+    spark-submit --py-files brook.zip brook/plans/services.py word-count --files hdfs:///incoming/text \\
         --out hdfs:///counts/words --checkpoint hdfs:///checkpoints/word-count
 
 Each job runs in micro-batches (5 seconds by default) until stopped, and resumes from its
