@@ -31,3 +31,14 @@ def test_roster_scan_reads_only_the_line(spark):
 def test_upload_bytes_aggregates_before_the_shuffle(spark):
     plan = _plan(table_jobs.upload_bytes_by_user(spark, tables_dir("sf0.001")))
     assert "partial_sum" in plan and "ReadSchema: struct<user_id:bigint,size_bytes:bigint>" in plan
+
+
+def test_command_line_finds_jobs_by_name():
+    import pytest
+
+    from brook.plans.__main__ import find_job
+    from brook.plans.stream_jobs import sliding_word_count
+
+    assert find_job("sliding_word_count") is sliding_word_count
+    with pytest.raises(SystemExit):
+        find_job("read_table")
