@@ -15,12 +15,29 @@ def test_batch_word_count_stays_in_the_jvm_and_prunes_columns(spark):
     assert "partial_count" in plan
 
 
+def _single_partition_inputs(plan: str) -> list[str]:
+    """The operator under each exchange into a single partition."""
+    lines = plan.splitlines()
+    return [lines[k + 1].strip() for k, line in enumerate(lines) if "Exchange SinglePartition" in line]
+
+
 def test_threshold_never_moves_raw_rows_to_one_partition(spark):
     df = table_jobs.orders_price_tail_threshold(spark, tables_dir("sf0.001"))
-    plan = df._jdf.queryExecution().optimizedPlan().toString() + _plan(df)
+    df.collect()
+    plan = _plan(df)
     assert "Python" not in plan
-    # The only single-partition steps run over per-bucket totals and the final aggregate.
-    assert "o_custkey" not in plan
+    inputs = _single_partition_inputs(plan)
+    assert inputs
+    # Only partial global aggregates (a row per partition) and per-bucket totals reach one partition.
+    for child in inputs:
+        assert "HashAggregate(keys=[]" in child or "HashAggregate(keys=[_bucket" in child, child
+
+
+def test_cumulative_rows_join_keeps_rows_spread(spark):
+    df = roster_jobs.roster_age_cumulative_rows(spark, tables_dir("sf0.001"))
+    df.collect()
+    for child in _single_partition_inputs(_plan(df)):
+        assert "HashAggregate(keys=[_bucket" in child or "HashAggregate(keys=[]" in child, child
 
 
 def test_roster_scan_reads_only_the_line(spark):
