@@ -111,6 +111,7 @@ def _messages(folder, n, rows):
 
 def test_message_log_lines_and_archive(spark, folder):
     src = f"{folder}/in"
+    # Made-up messages; a\xffb is deliberately malformed UTF-8.
     _messages(src, 0, [(None, b"v", "t", 0, 0), (b"k", b"a\xffb", "t", 0, 1), (b"k", None, "t", 0, 2), (b"", b"", "t", 0, 3)])
     stream = read_message_files(spark, src, max_files_per_trigger=1)
     lines = log_lines(stream)
@@ -136,6 +137,7 @@ def test_offsets_skip_reread_copies_across_batches_and_restart(spark, folder):
 def test_keyed_running_sum_with_a_weight(spark, folder):
     src = f"{folder}/in"
     _messages(src, 0, [(b"a", b"xyz", "t", 0, 0), (None, b"q", "t", 0, 1), (b"", None, "t", 0, 2)])
+    # Made-up messages; \xff\xff is deliberately malformed UTF-8.
     _messages(src, 1, [(b"a", b"\xff\xff", "t", 0, 3), (None, None, "t", 0, 4)])
     keyed = read_message_files(spark, src, max_files_per_trigger=1).select(
         F.col("key").cast("string").alias("key"), F.coalesce(F.octet_length("value"), F.lit(0)).alias("size")
