@@ -241,6 +241,31 @@ def decoded_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decode_messages(read_table(spark, tables_dir, "topic_messages"))
 
 
+def message_key_skew(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``topic, messages, keys, top_key, top_key_messages, top_share`` per topic.
+
+    The hottest decoded key of each topic (ties to the lowest key, null first) and its share
+    of the topic's messages, to size partitions and state before a key outgrows one task.
+    Counts per (topic, key) are partial before the shuffle; the per-topic step sees one row
+    per key.
+    """
+    messages = read_table(spark, tables_dir, "topic_messages").select("topic", decode_utf8("key").alias("key"))
+    per_key = messages.groupBy("topic", "key").agg(F.count(F.lit(1)).alias("cnt"))
+    per_topic = per_key.groupBy("topic").agg(
+        F.sum("cnt").alias("messages"),
+        F.count(F.lit(1)).alias("keys"),
+        F.min_by(F.struct("key", "cnt"), F.struct((-F.col("cnt")).alias("c"), F.col("key").alias("k"))).alias("_top"),
+    )
+    return per_topic.select(
+        "topic",
+        F.col("messages").cast("bigint").alias("messages"),
+        F.col("keys").cast("bigint").alias("keys"),
+        F.col("_top.key").alias("top_key"),
+        F.col("_top.cnt").cast("bigint").alias("top_key_messages"),
+        (F.col("_top.cnt") / F.col("messages")).cast("double").alias("top_share"),
+    )
+
+
 def message_value_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``word, cnt`` over chat-lines values, ASCII-whitespace tokens, empties dropped."""
     chat = read_table(spark, tables_dir, "topic_messages").where(F.col("topic") == CHAT_TOPIC)
@@ -354,3 +379,15 @@ MESSAGE_SLIDING_WORD_COUNT_SQL = _windows_sql(
     2,
     1,
 )
+
+MESSAGE_KEY_SKEW_SQL = f"""
+SELECT topic, messages, keys, key AS top_key, cnt AS top_key_messages, cnt::DOUBLE / messages AS top_share
+FROM (
+    SELECT topic, key, cnt,
+           sum(cnt) OVER (PARTITION BY topic)::BIGINT AS messages,
+           count(*) OVER (PARTITION BY topic)::BIGINT AS keys,
+           row_number() OVER (PARTITION BY topic ORDER BY cnt DESC, key ASC NULLS FIRST) AS place
+    FROM (SELECT topic, {_decoded_sql('key')} AS key, count(*)::BIGINT AS cnt FROM topic_messages GROUP BY ALL)
+)
+WHERE place = 1
+"""
