@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from brook.functions.records import message_line, word_with_count_line
 from brook.functions.text import decode_utf8
 from brook.functions.time import utc_instant
+from brook.operators.ordered import prefix_max
 from brook.operators.wordcount import word_count
 from brook.session import run_folder
 from brook.sources.messages import decode_messages, events_as_messages
@@ -116,6 +117,24 @@ def sliding_word_count_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lines
 
 
+def stream_late_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``source_host, lines, late_lines, max_delay_s`` per collector of the line stream.
+
+    A line is late when its ``arrived_at`` is earlier than that of some line with a lower
+    ``seq``; its delay is the gap to the latest such line. The largest delay is the smallest
+    watermark that would keep every line in the windowed counts.
+    """
+    lines = read_table(spark, tables_dir, "stream_lines").select("seq", "source_host", "arrived_at")
+    ordered = prefix_max(lines, "seq", "arrived_at", "before")
+    delay = F.unix_micros("before") - F.unix_micros("arrived_at")
+    late = F.col("before").isNotNull() & (delay > 0)
+    return ordered.groupBy("source_host").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count(F.when(late, True)).alias("late_lines"),
+        F.max(F.when(late, delay / 1_000_000.0)).alias("max_delay_s"),
+    )
+
+
 def sliding_word_count_watermarked(spark: SparkSession, tables_dir: str, watermark: str = "10 seconds") -> DataFrame:
     """``window_start, window_end, word, cnt`` emitted once per window when it closes.
 
@@ -391,3 +410,16 @@ FROM (
 )
 WHERE place = 1
 """
+
+STREAM_LATE_LINES_SQL = """
+SELECT source_host, count(*)::BIGINT AS lines,
+       count(*) FILTER (WHERE delay > 0)::BIGINT AS late_lines,
+       max(delay / 1000000.0) FILTER (WHERE delay > 0) AS max_delay_s
+FROM (
+    SELECT source_host,
+           epoch_us(max(arrived_at) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
+           - epoch_us(arrived_at) AS delay
+    FROM stream_lines
+)
+GROUP BY source_host
+"""
