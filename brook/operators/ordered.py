@@ -25,7 +25,10 @@ def prefix_max(df: DataFrame, order: str, value: str, name: str = "before_max",
     cuts = df.agg(F.percentile_approx(F.col(order).cast("double"), probabilities, 10_000).alias("q")).first()["q"] or []
     splits = [float("-inf")] + sorted(set(float(c) for c in cuts)) + [float("inf")]
     keyed = df.withColumn("_order", F.col(order).cast("double"))
-    placed = Bucketizer(splits=splits, inputCol="_order", outputCol="_bucket").transform(keyed)
+    if len(splits) > 2:
+        placed = Bucketizer(splits=splits, inputCol="_order", outputCol="_bucket").transform(keyed)
+    else:
+        placed = keyed.withColumn("_bucket", F.lit(0.0))
 
     within = Window.partitionBy("_bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     running = placed.withColumn("_within", F.max(value).over(within))
