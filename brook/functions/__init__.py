@@ -10,11 +10,13 @@ from brook.functions.text import (
     split_tokens,
     strict_integer,
 )
-from brook.functions.vectors import dense_values, sparse_parts
+from brook.functions.time import utc_instant
+from brook.functions.vectors import as_ml_vector, dense_values, sparse_parts
 
 __all__ = [
     "ASCII_WHITESPACE",
     "SPACE",
+    "as_ml_vector",
     "decode_utf8",
     "dense_values",
     "document_lines",
@@ -23,5 +25,6 @@ __all__ = [
     "sparse_parts",
     "split_tokens",
     "strict_integer",
+    "utc_instant",
     "word_with_count_line",
 ]
