@@ -87,6 +87,8 @@ def windowed_word_counts(
 
 
 PER_RECORD_SCHEMA = "seq long, pos int, word string, cnt long"
+# Rows per output frame of the per-record step.
+OUTPUT_CHUNK_ROWS = 100_000
 
 
 def per_record_word_counts(stream: DataFrame, order: str = "seq", text: str = "value") -> DataFrame:
@@ -105,14 +107,27 @@ def per_record_word_counts(stream: DataFrame, order: str = "seq", text: str = "v
 
     # Defined here so that it is shipped to the executors with the query.
     def count_occurrences(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        frames = list(batches)
-        occurrences = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-        if len(occurrences) > 1:
-            occurrences = occurrences.sort_values(["seq", "pos"], kind="stable")
+        # Only the integer positions are kept (12 bytes an occurrence); the word is the group key.
+        seqs, positions = [], []
+        for batch in batches:
+            seqs.append(batch["seq"].to_numpy(dtype="int64"))
+            positions.append(batch["pos"].to_numpy(dtype="int32"))
+        seq = np.concatenate(seqs)
+        pos = np.concatenate(positions)
+        order = np.lexsort((pos, seq))
         before = state.get[0] if state.exists else 0
-        after = before + len(occurrences)
-        state.update((after,))
-        yield occurrences.assign(cnt=np.arange(before + 1, after + 1, dtype="int64"))
+        total = len(seq)
+        state.update((int(before + total),))
+        for start in range(0, total, OUTPUT_CHUNK_ROWS):
+            taken = order[start : start + OUTPUT_CHUNK_ROWS]
+            yield pd.DataFrame(
+                {
+                    "seq": seq[taken],
+                    "pos": pos[taken],
+                    "word": key[0],
+                    "cnt": np.arange(before + start + 1, before + start + len(taken) + 1, dtype="int64"),
+                }
+            )
 
     return tokens.groupBy("word").applyInPandasWithState(
         count_occurrences,
