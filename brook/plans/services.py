@@ -34,6 +34,7 @@ def main(argv: list[str] | None = None) -> None:
     count = sub.add_parser("word-count", help="running word count of text files arriving in a folder")
     count.add_argument("--files", required=True)
     count.add_argument("--files-per-batch", type=int, default=16)
+    count.add_argument("--output-files", type=int, default=16, help="part files written per micro-batch")
     for job in (log, count):
         job.add_argument("--out", required=True)
         job.add_argument("--checkpoint", required=True)
@@ -46,7 +47,11 @@ def main(argv: list[str] | None = None) -> None:
         query = write_log(log_lines(messages), args.out, args.checkpoint, args.trigger)
     else:
         lines = text_file_stream(spark, args.files, args.files_per_batch).select("value")
-        query = write_snapshots(running_word_counts(lines), args.out, args.checkpoint, args.trigger)
+        # Changed totals are compacted per micro-batch, so a long-running stream does not write one
+        # small file per state partition every few seconds.
+        query = write_snapshots(
+            running_word_counts(lines), args.out, args.checkpoint, args.trigger, num_files=args.output_files
+        )
     query.awaitTermination()
 
 
