@@ -39,18 +39,20 @@ def main(argv: list[str] | None = None) -> None:
         job.add_argument("--out", required=True)
         job.add_argument("--checkpoint", required=True)
         job.add_argument("--trigger", default="5 seconds")
+        job.add_argument("--once", action="store_true", help="process what is available, then stop")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"brook {args.job}").getOrCreate()
+    trigger = None if args.once else args.trigger
     if args.job == "message-log":
         messages = read_kafka(spark, args.servers, args.topics.split(","), args.starting_offsets)
-        query = write_log(log_lines(messages), args.out, args.checkpoint, args.trigger)
+        query = write_log(log_lines(messages), args.out, args.checkpoint, trigger)
     else:
         lines = text_file_stream(spark, args.files, args.files_per_batch).select("value")
         # Changed totals are compacted per micro-batch, so a long-running stream does not write one
         # small file per state partition every few seconds.
         query = write_snapshots(
-            running_word_counts(lines), args.out, args.checkpoint, args.trigger, num_files=args.output_files
+            running_word_counts(lines), args.out, args.checkpoint, trigger, num_files=args.output_files
         )
     query.awaitTermination()
 

@@ -216,3 +216,17 @@ def test_processing_time_windows_hold_every_token_twice(spark, folder):
     final = latest_totals(snaps, ["window_start", "word"], ["window_end", "cnt"])
     totals = {r.word: r.total for r in final.groupBy("word").agg(F.sum("cnt").alias("total")).collect()}
     assert totals == {"a": 4, "b": 2}
+
+
+def test_word_count_service_drains_a_folder_once(spark, folder):
+    from brook.plans.services import main
+
+    src = Path(folder) / "incoming"
+    src.mkdir()
+    (src / "a.txt").write_text("p q p\n", encoding="utf-8")
+    (src / "b.txt").write_text("q\n", encoding="utf-8")
+    out, ck = f"{folder}/out", f"{folder}/ck"
+    main(["word-count", "--files", str(src), "--files-per-batch", "1", "--output-files", "1", "--out", out, "--checkpoint", ck, "--once"])
+    snaps = spark.read.parquet(out)
+    assert {r.word: r.cnt for r in latest_totals(snaps, ["word"], ["cnt"]).collect()} == {"p": 2, "q": 2}
+    assert snaps.select("batch_id").distinct().count() == 2
