@@ -8,7 +8,8 @@
         --out hdfs:///counts/words --checkpoint hdfs:///checkpoints/word-count
 
 Each job runs in micro-batches (5 seconds by default) until stopped, and resumes from its
-checkpoint when started again with the same folders.
+checkpoint when started again with the same folders; ``--once`` processes what is available
+and stops, for backfills.
 """
 
 from __future__ import annotations
