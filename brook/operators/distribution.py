@@ -72,7 +72,9 @@ def cumulative_distribution(
             F.coalesce(
                 F.sum("_bucket_rows").over(bucket_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
             ).alias("_offset"),
-            F.sum("_bucket_rows").over(bucket_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("_all"),
+            F.sum("_bucket_rows")
+            .over(bucket_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+            .alias("_all"),
         )
     )
     placed = running.join(F.broadcast(offsets), "_bucket").withColumn("_global", F.col("_running") + F.col("_offset"))
@@ -156,7 +158,12 @@ def threshold_bands(
 
 
 def threshold_sweep(
-    df: DataFrame, key: str, counted: str | None, tails: Sequence[float], label: str | None = None, buckets: int | None = None
+    df: DataFrame,
+    key: str,
+    counted: str | None,
+    tails: Sequence[float],
+    label: str | None = None,
+    buckets: int | None = None,
 ) -> DataFrame:
     """``tail, threshold, low, mid, high`` for several tails from one distribution.
 
@@ -166,11 +173,19 @@ def threshold_sweep(
     one = dist.agg(*[tail_threshold(dist, key, t).alias(f"_t{n}") for n, t in enumerate(tails)])
     rows = one.select(
         F.inline(
-            F.array(*[F.struct(F.lit(float(t)).alias("tail"), F.col(f"_t{n}").alias("threshold")) for n, t in enumerate(tails)])
+            F.array(
+                *[
+                    F.struct(F.lit(float(t)).alias("tail"), F.col(f"_t{n}").alias("threshold"))
+                    for n, t in enumerate(tails)
+                ]
+            )
         )
     )
     name = label or key
-    parsed = strict_integer(F.col("threshold").cast("string")) if dict(df.dtypes)[key] == "string" else F.col("threshold").cast("bigint")
+    if dict(df.dtypes)[key] == "string":
+        parsed = strict_integer(F.col("threshold").cast("string"))
+    else:
+        parsed = F.col("threshold").cast("bigint")
     half = F.expr("_sweep_value div 2")
     staged = rows.withColumn("_sweep_value", parsed)
     return staged.select(
@@ -182,14 +197,18 @@ def threshold_sweep(
     )
 
 
-def tail_threshold_summary(df: DataFrame, key: str, counted: str | None, tail: float = 0.125, buckets: int | None = None) -> DataFrame:
+def tail_threshold_summary(
+    df: DataFrame, key: str, counted: str | None, tail: float = 0.125, buckets: int | None = None
+) -> DataFrame:
     """One row ``threshold, total, above``: the threshold, the counted rows, and those above it."""
     dist = cumulative_distribution(df, key, counted, buckets=buckets)
     qualifies = F.col(key).isNotNull() & (F.col("share") <= F.lit(tail))
     return dist.agg(
         tail_threshold(dist, key, tail).alias("threshold"),
         F.coalesce(F.max("total"), F.lit(0)).cast("bigint").alias("total"),
-        F.min_by(F.when(qualifies, F.col("total") - F.col("cumulative")), F.when(qualifies, F.col(key))).cast("bigint").alias("above"),
+        F.min_by(F.when(qualifies, F.col("total") - F.col("cumulative")), F.when(qualifies, F.col(key)))
+        .cast("bigint")
+        .alias("above"),
     )
 
 

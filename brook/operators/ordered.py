@@ -38,7 +38,9 @@ def prefix_max(df: DataFrame, order: str, value: str, name: str = "before_max",
         .agg(F.max(value).alias("_bucket_max"))
         .select(
             "_bucket",
-            F.max("_bucket_max").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)).alias("_earlier"),
+            F.max("_bucket_max")
+            .over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1))
+            .alias("_earlier"),
         )
     )
     joined = running.join(F.broadcast(earlier), "_bucket")
