@@ -99,7 +99,8 @@ def test_bucketed_distribution_equals_the_literal_window(spark, buckets):
     upto = Window.orderBy(F.col("k").asc_nulls_first()).rangeBetween(Window.unboundedPreceding, Window.currentRow)
     literal = df.select("k", F.count("name").over(total).alias("t"), F.count("name").over(upto).alias("c")).distinct()
     rows_per_key = df.groupBy("k").agg(F.count("name").alias("rows"))
-    expected = {r.k: (r.rows, r.t, r.c) for r in literal.join(rows_per_key, literal.k.eqNullSafe(rows_per_key.k)).select(literal.k, "rows", "t", "c").collect()}
+    joined = literal.join(rows_per_key, literal.k.eqNullSafe(rows_per_key.k)).select(literal.k, "rows", "t", "c")
+    expected = {r.k: (r.rows, r.t, r.c) for r in joined.collect()}
     assert got == expected
 
 
