@@ -25,6 +25,8 @@ from brook.sources.text import read_lines, read_table
 
 TAIL = 0.125
 SWEEP_TAILS = (0.01, 0.05, 0.125, 0.25, 0.5)
+# Up to this many distinct ages the per-age distribution is broadcast to the rows.
+BROADCAST_AGE_LIMIT = 100_000
 
 
 def _roster(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -96,7 +98,7 @@ def roster_age_cumulative_rows(spark: SparkSession, tables_dir: str) -> DataFram
     dist = cumulative_distribution(rows.select("name", "age"), "age", "name").select(
         F.col("age").alias("_age"), "total", F.col("cumulative").alias("current"), "share"
     )
-    if dist.limit(100_001).count() <= 100_000:
+    if dist.limit(BROADCAST_AGE_LIMIT + 1).count() <= BROADCAST_AGE_LIMIT:
         dist = F.broadcast(dist)
     return rows.join(dist, rows["age"].eqNullSafe(dist["_age"])).select(
         "file_name", "id", "age", "total", "current", "share"
