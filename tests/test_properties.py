@@ -63,3 +63,38 @@ def test_distribution_matches_brute_force(spark, rows, buckets):
         share = None if total == 0 else (total - upto) / total
         expected[key] = (own, total, upto, share)
     assert got == expected
+
+
+MATRICES = st.integers(2, 4).flatmap(
+    lambda width: st.lists(
+        st.lists(st.sampled_from([-2.0, 0.0, 0.5, 1.0, 3.0, 1e6]), min_size=width, max_size=width),
+        min_size=2,
+        max_size=40,
+    )
+)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(MATRICES, st.sampled_from(["pearson", "spearman"]))
+def test_correlation_matches_pandas(spark, rows, method):
+    import math
+
+    import pandas as pd
+
+    from brook.operators.correlation import correlation_matrix
+
+    width = len(rows[0])
+    names = [f"c{k}" for k in range(width)]
+    got = {(r.i, r.j): r.r for r in correlation_matrix(spark.createDataFrame(rows, names), names, method).collect()}
+    frame = pd.DataFrame(rows, columns=names)
+    expected = frame.corr(method=method).to_numpy()
+    constant = [frame[c].nunique() == 1 for c in names]
+    for i in range(width):
+        assert got[(i, i)] == 1.0
+        for j in range(width):
+            if i == j:
+                continue
+            if constant[i] or constant[j]:
+                assert math.isnan(got[(i, j)])
+            else:
+                assert abs(got[(i, j)] - expected[i][j]) < 1e-9
