@@ -230,3 +230,21 @@ def test_word_count_service_drains_a_folder_once(spark, folder):
     snaps = spark.read.parquet(out)
     assert {r.word: r.cnt for r in latest_totals(snaps, ["word"], ["cnt"]).collect()} == {"p": 2, "q": 2}
     assert snaps.select("batch_id").distinct().count() == 2
+
+
+def test_message_log_with_a_trigger_stops_and_resumes(spark, folder):
+    src, out, ck = f"{folder}/in", f"{folder}/log", f"{folder}/ck"
+    _messages(src, 0, [(b"k", b"a", "t", 0, 0), (b"k", b"b", "t", 0, 1)])
+
+    def run_until_caught_up():
+        query = write_log(log_lines(read_message_files(spark, src)), out, ck, trigger="1 second")
+        try:
+            query.processAllAvailable()
+        finally:
+            query.stop()
+
+    run_until_caught_up()
+    _messages(src, 1, [(b"k", b"c", "t", 0, 2)])
+    run_until_caught_up()
+    lines = sorted(r.line for r in spark.read.parquet(out).collect())
+    assert lines == ["key=k  value=a", "key=k  value=b", "key=k  value=c"]
