@@ -248,3 +248,16 @@ def test_message_log_with_a_trigger_stops_and_resumes(spark, folder):
     run_until_caught_up()
     lines = sorted(r.line for r in spark.read.parquet(out).collect())
     assert lines == ["key=k  value=a", "key=k  value=b", "key=k  value=c"]
+
+
+def test_replayed_batch_replaces_only_its_own_snapshot(spark, folder):
+    from brook.streaming.snapshots import write_batch
+
+    path = f"{folder}/snapshots"
+    first = spark.createDataFrame([("x", 1)], "word string, cnt long")
+    write_batch(first, 0, path)
+    write_batch(spark.createDataFrame([("y", 2)], "word string, cnt long"), 1, path)
+    # A replay of batch 1 after a failure writes the same rows again.
+    write_batch(spark.createDataFrame([("y", 2)], "word string, cnt long"), 1, path)
+    rows = sorted((r.batch_id, r.word, r.cnt) for r in spark.read.parquet(path).collect())
+    assert rows == [(0, "x", 1), (1, "y", 2)]
