@@ -96,7 +96,8 @@ def per_record_word_counts(stream: DataFrame, order: str = "seq", text: str = "v
 
     Tokens are ASCII-whitespace with empties dropped; ``pos`` is the index among a line's
     tokens. Within a micro-batch a word's occurrences are ordered by ``order`` then ``pos``;
-    the state keeps one count per word. A word's occurrences in one micro-batch are handled
+    across micro-batches the order is the source's arrival order (modification time for a
+    file stream, offsets for Kafka). The state keeps one count per word. A word's occurrences in one micro-batch are handled
     together, so the batch size (``maxFilesPerTrigger``, ``maxOffsetsPerTrigger``) bounds the
     memory a very frequent word needs.
     """

@@ -98,3 +98,59 @@ def test_correlation_matches_pandas(spark, rows, method):
                 assert math.isnan(got[(i, j)])
             else:
                 assert abs(got[(i, j)] - expected[i][j]) < 1e-9
+
+
+STREAMS = st.tuples(LINES, st.lists(st.integers(0, 60), max_size=3))
+STREAM_SETTINGS = settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+
+
+def _write_in_files(folder, lines, cuts):
+    """Writes the lines, in order, as several files arriving one after another (one micro-batch each)."""
+    import os
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    edges = sorted({0, len(lines), *[c % (len(lines) + 1) for c in cuts]})
+    for n, (start, end) in enumerate(zip(edges, edges[1:])):
+        pq.write_table(
+            pa.table({"seq": pa.array(range(start, end), pa.int64()), "value": pa.array(lines[start:end], pa.string())}),
+            f"{folder}/part-{n:03d}.parquet",
+        )
+        # The file source takes files in order of arrival (modification time).
+        os.utime(f"{folder}/part-{n:03d}.parquet", (1_700_000_000 + n, 1_700_000_000 + n))
+
+
+@STREAM_SETTINGS
+@given(STREAMS)
+def test_stream_totals_do_not_depend_on_batch_cuts(spark, tmp_path_factory, stream):
+    from collections import Counter
+
+    from brook.streaming.counts import per_record_word_counts, running_word_counts
+    from brook.streaming.runs import finish, start
+    from brook.streaming.snapshots import latest_totals, read_snapshots, snapshot_schema, write_snapshots
+
+    lines, cuts = stream
+    folder = tmp_path_factory.mktemp("stream")
+    (folder / "in").mkdir()
+    _write_in_files(folder / "in", lines, cuts)
+    source = spark.readStream.schema("seq long, value string").option("maxFilesPerTrigger", 1).parquet(str(folder / "in"))
+
+    updates = running_word_counts(source.select("value"))
+    finish(write_snapshots(updates, str(folder / "out"), str(folder / "ck")))
+    snaps = read_snapshots(spark, str(folder / "out"), snapshot_schema(updates))
+    totals = {r.word: r.cnt for r in latest_totals(snaps, ["word"], ["cnt"]).collect()}
+    words = [t for line in lines for t in re.split("[" + re.escape(WHITESPACE) + "]", line) if t]
+    assert totals == dict(Counter(words))
+
+    records = per_record_word_counts(source)
+    finish(start(records.writeStream.format("parquet").outputMode("append"), str(folder / "ck2"), None, str(folder / "rec")))
+    got = sorted((r.seq, r.pos, r.word, r.cnt) for r in spark.read.schema(records.schema).parquet(str(folder / "rec")).collect())
+    seen: Counter = Counter()
+    expected = []
+    for seq, line in enumerate(lines):
+        tokens = [t for t in re.split("[" + re.escape(WHITESPACE) + "]", line) if t]
+        for pos, word in enumerate(tokens):
+            seen[word] += 1
+            expected.append((seq, pos, word, seen[word]))
+    assert got == expected
