@@ -7,6 +7,9 @@
     spark-submit --py-files brook.zip brook/plans/services.py word-count --files hdfs:///incoming/text \\
         --out hdfs:///counts/words --checkpoint hdfs:///checkpoints/word-count
 
+    spark-submit --py-files brook.zip brook/plans/services.py sliding-count --files hdfs:///incoming/text \\
+        --size "2 seconds" --slide "1 second" --out hdfs:///counts/windows --checkpoint hdfs:///checkpoints/windows
+
 Each job runs in micro-batches (5 seconds by default) until stopped, and resumes from its
 checkpoint when started again with the same folders; ``--once`` processes what is available
 and stops, for backfills.
@@ -20,7 +23,7 @@ from pyspark.sql import SparkSession
 
 from brook.sources.messages import read_kafka
 from brook.sources.text import text_file_stream
-from brook.streaming.counts import running_word_counts
+from brook.streaming.counts import running_word_counts, windowed_word_counts
 from brook.streaming.messages import log_lines, write_log
 from brook.streaming.snapshots import write_snapshots
 
@@ -33,10 +36,15 @@ def main(argv: list[str] | None = None) -> None:
     log.add_argument("--topics", required=True, help="comma-separated topic names")
     log.add_argument("--starting-offsets", default="latest")
     count = sub.add_parser("word-count", help="running word count of text files arriving in a folder")
-    count.add_argument("--files", required=True)
-    count.add_argument("--files-per-batch", type=int, default=16)
-    count.add_argument("--output-files", type=int, default=16, help="part files written per micro-batch")
-    for job in (log, count):
+    sliding = sub.add_parser("sliding-count", help="word counts in sliding windows of processing time")
+    for job in (count, sliding):
+        job.add_argument("--files", required=True)
+        job.add_argument("--files-per-batch", type=int, default=16)
+        job.add_argument("--output-files", type=int, default=16, help="part files written per micro-batch")
+    sliding.add_argument("--size", default="2 seconds")
+    sliding.add_argument("--slide", default="1 second")
+    sliding.add_argument("--watermark", help="drop window state this long after the window ends")
+    for job in (log, count, sliding):
         job.add_argument("--out", required=True)
         job.add_argument("--checkpoint", required=True)
         job.add_argument("--trigger", default="5 seconds")
@@ -50,11 +58,13 @@ def main(argv: list[str] | None = None) -> None:
         query = write_log(log_lines(messages), args.out, args.checkpoint, trigger)
     else:
         lines = text_file_stream(spark, args.files, args.files_per_batch).select("value")
+        if args.job == "word-count":
+            updates = running_word_counts(lines)
+        else:
+            updates = windowed_word_counts(lines, None, "value", args.size, args.slide, args.watermark)
         # Changed totals are compacted per micro-batch, so a long-running stream does not write one
         # small file per state partition every few seconds.
-        query = write_snapshots(
-            running_word_counts(lines), args.out, args.checkpoint, trigger, num_files=args.output_files
-        )
+        query = write_snapshots(updates, args.out, args.checkpoint, trigger, num_files=args.output_files)
     query.awaitTermination()
 
 

@@ -261,3 +261,17 @@ def test_replayed_batch_replaces_only_its_own_snapshot(spark, folder):
     write_batch(spark.createDataFrame([("y", 2)], "word string, cnt long"), 1, path)
     rows = sorted((r.batch_id, r.word, r.cnt) for r in spark.read.parquet(path).collect())
     assert rows == [(0, "x", 1), (1, "y", 2)]
+
+
+def test_sliding_count_service_windows_every_token_twice(spark, folder):
+    from brook.plans.services import main
+
+    src = Path(folder) / "incoming"
+    src.mkdir()
+    (src / "a.txt").write_text("p q\n\n", encoding="utf-8")
+    out, ck = f"{folder}/out", f"{folder}/ck"
+    main(["sliding-count", "--files", str(src), "--out", out, "--checkpoint", ck, "--once", "--output-files", "1"])
+    snaps = spark.read.parquet(out)
+    final = latest_totals(snaps, ["window_start", "word"], ["window_end", "cnt"])
+    totals = {r.word: r.total for r in final.groupBy("word").agg(F.sum("cnt").alias("total")).collect()}
+    assert totals == {"p": 2, "q": 2, "": 2}
