@@ -12,7 +12,7 @@ WHITESPACE = " \t\n\x0b\f\r"
 # Separators, Unicode spaces that do not separate, letters with and without accents.
 ALPHABET = [" ", "\t", "\n", "\x0b", "\f", "\r", " ", "　", "a", "B", "é", "é", ",", "字"]
 LINES = st.lists(st.lists(st.sampled_from(ALPHABET), max_size=12).map("".join), min_size=1, max_size=60)
-SLOW = settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+SLOW = settings(max_examples=15, deadline=None, derandomize=True, suppress_health_check=[HealthCheck.function_scoped_fixture])
 
 
 def split_rule(line: str, separators: str) -> list[str]:
@@ -74,7 +74,7 @@ MATRICES = st.integers(2, 4).flatmap(
 )
 
 
-@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=8, deadline=None, derandomize=True, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(MATRICES, st.sampled_from(["pearson", "spearman"]))
 def test_correlation_matches_pandas(spark, rows, method):
     import math
@@ -101,7 +101,7 @@ def test_correlation_matches_pandas(spark, rows, method):
 
 
 STREAMS = st.tuples(LINES, st.lists(st.integers(0, 60), max_size=3))
-STREAM_SETTINGS = settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+STREAM_SETTINGS = settings(max_examples=5, deadline=None, derandomize=True, suppress_health_check=[HealthCheck.function_scoped_fixture])
 
 
 def _write_in_files(folder, lines, cuts):
