@@ -1,8 +1,9 @@
 """Exact copies found by sorting the contents.
 
-Rows are range-partitioned by their whole text at sampled splitters and sorted there, so equal
-texts lie next to each other and one pass that compares each row with its neighbour finds the
-runs of copies. A text that very many rows share would fill one partition; the sort key therefore
+Rows are range-partitioned by their text at sampled splitters and sorted there, so equal texts lie
+next to each other and one pass that compares the whole texts of neighbours finds the runs of copies.
+A splitter is the start of a text and a hash of all of it, which keeps the sample that the driver
+gathers small whatever the length of the texts. A text that very many rows share would fill one partition; the sort key therefore
 ends in a spread number taken from the identifier, which lets the splitters cut such a text into
 several runs. Only one row per run then meets the other runs of its text, by SHA-256.
 """
@@ -16,6 +17,9 @@ from brook.llm.frames import without
 
 ADDED = ("keep_id", "group_size", "kept", "text_sha256")
 
+#: Characters of a text that a splitter holds.
+HEAD = 16
+
 #: Runs that the copies of one text are spread over at most.
 SPREAD = 256
 
@@ -40,7 +44,7 @@ def mark_exact_copies(
     columns = [c for c in docs.columns if c.lower() not in ADDED]
     smallest = keep == "smallest"
     identifier = F.col(doc_id)
-    run = Window.partitionBy(text, "_spread").orderBy(
+    run = Window.partitionBy("_head", "_hash", text, "_spread").orderBy(
         identifier.asc_nulls_last() if smallest else identifier.desc_nulls_last()
     )
     whole_run = run.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -49,7 +53,9 @@ def mark_exact_copies(
         .withColumn("_absent", F.col(text).isNull())
         .withColumn(text, F.coalesce(text, F.lit("")))
         .withColumn("_spread", F.pmod(F.xxhash64(identifier), F.lit(spread)))
-        .repartitionByRange(text, "_spread")
+        .withColumn("_head", F.left(text, F.lit(HEAD)))
+        .withColumn("_hash", F.xxhash64(text))
+        .repartitionByRange("_head", "_hash", "_spread")
         .withColumn("_place", F.row_number().over(run))
         .withColumn("_run_id", F.first(identifier).over(whole_run))
         .withColumn("_run_size", F.count(F.lit(1)).over(whole_run))

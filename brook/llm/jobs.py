@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brook.llm import exact_copies, mixing, secret_scan
+from brook.llm import exact_copies, language_model, mixing, secret_scan, similar_texts, toxicity
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -41,3 +41,30 @@ def secrets_by_document(spark: SparkSession, tables_dir: str) -> DataFrame:
         "n_live",
         "n_example",
     )
+
+
+def fitted_lexicon(spark: SparkSession, tables_dir: str) -> toxicity.Lexicon:
+    """The toxicity lexicon learned from the labelled documents that aren't held out."""
+    labels = _table(spark, tables_dir, "labels").select(F.col("doc_id").alias("_id"), F.col("toxic").alias("_label"))
+    docs = _table(spark, tables_dir, "documents").where(F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(5)) != 0)
+    labelled = docs.join(labels, F.col("doc_id") == F.col("_id"))
+    return toxicity.fit_lexicon(labelled, label="_label")
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A toxicity score for each document; a fifth of them is held out from learning."""
+    scored = toxicity.score_toxicity(_table(spark, tables_dir, "documents"), fitted_lexicon(spark, tables_dir))
+    held_out = F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(5)) == 0, F.lit(False))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def similar_document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word runs, directly or through others."""
+    return similar_texts.similar_groups(_table(spark, tables_dir, "documents"), size=3, least=(90, 100))
+
+
+def text_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is under a model learned from six sevenths of them."""
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(7)) == 2
+    docs = _table(spark, tables_dir, "documents").withColumn("held_out", held_out)
+    return language_model.score_texts(docs, "held_out")
