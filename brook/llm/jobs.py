@@ -6,10 +6,14 @@ identifiers and digests in place of texts.
 
 from __future__ import annotations
 
+import os
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brook.llm import exact_copies, language_model, mixing, secret_scan, similar_texts, toxicity
+from brook.llm import archive, exact_copies, language_model, mixing, neighbours, packing, secret_scan, similar_texts, toxicity
+from brook.session import run_folder
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -60,7 +64,9 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def similar_document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word runs, directly or through others."""
-    return similar_texts.similar_groups(_table(spark, tables_dir, "documents"), size=3, least=(90, 100))
+    return similar_texts.similar_groups(_table(spark, tables_dir, "documents"), size=3, least=(90, 100)).select(
+        "doc_id", "n_shingles", "component_id"
+    )
 
 
 def text_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -68,3 +74,34 @@ def text_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(7)) == 2
     docs = _table(spark, tables_dir, "documents").withColumn("held_out", held_out)
     return language_model.score_texts(docs, "held_out")
+
+
+def word_tokenizer() -> str:
+    """The tokenizer file that sequences are packed with, in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The pieces of all documents in sequences of 4096 tokens, with a checksum of their token ids."""
+    pieces = packing.pack_documents(_table(spark, tables_dir, "documents"), word_tokenizer(), end_id=2)
+    return pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids")
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five vectors nearest to every fiftieth one."""
+    return neighbours.nearest_neighbours(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All pages archived as WARC records, as the archive gives them back."""
+    pages = _table(spark, tables_dir, "pages")
+    folder = run_folder(spark, "llm-archive")
+    index = archive.write_archive(pages, folder, datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ"))
+    kind = pages.schema["page_id"].dataType
+    return archive.read_archive(index, folder).select(
+        F.col("page_id").cast(kind).alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        F.col("refers_to").cast(kind).alias("refers_to"),
+    )

@@ -3,8 +3,8 @@
 Two sets that are similar enough share at least one of their first few n-grams, whatever the order in
 which n-grams are taken. Taking rare ones first makes such a meeting telling:
 
-1. One pass counts n-grams by document in a table of cells of fixed size. Its error is the share of
-   n-grams in a cell, so it tells apart all that are held by more than a small share of the documents.
+1. One pass counts words, and n-grams by document, in tables of cells of fixed size. N-grams of rare words
+   are rare; those that more documents share than chance explains, such as licence texts, come last.
 2. A second pass keeps of each document its prefix (its rarest n-grams, as many as the threshold needs),
    the size of its set and 256 parity bits. Documents with equal sets become one class from here on.
 3. Classes meet on the n-grams of their prefixes. Length, position and suffix filters drop pairs that
@@ -25,14 +25,15 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brook.llm.components import connected_components
 from brook.llm.frames import freeze
-from brook.llm.words import shingle_sets
+from brook.llm.words import shingle_sets, word_hashes
 
-#: Cells in which n-grams are counted; a power of two.
+#: Cells in which words and n-grams are counted; a power of two.
 CELLS = 1 << 22
 PIECE = 1 << 16
 
@@ -40,31 +41,45 @@ PIECE = 1 << 16
 FILTER_BITS = 1 << 25
 
 
-def _rarity(docs: DataFrame, text: str, size: int, cells: int) -> np.ndarray:
-    """For each cell the logarithm, in 128 steps, of the number of documents with an n-gram in it."""
-    mask = np.uint64(cells - 1)
+class _Counter:
+    """Counts of hashes in cells, which takes them up in large lots."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, waiting, held = np.zeros(cells, dtype=np.uint32), [], 0
+    def __init__(self, cells: int) -> None:
+        self.total, self.waiting, self.held = np.zeros(cells, dtype=np.uint32), [], 0
+
+    def add(self, hashes: np.ndarray) -> None:
+        self.waiting.append(hashes & np.uint64(len(self.total) - 1))
+        self.held += len(hashes)
+        if self.held > len(self.total):
+            self.flush()
+
+    def flush(self) -> np.ndarray:
+        if self.waiting:
+            found = np.bincount(np.concatenate(self.waiting).astype(np.int64), minlength=len(self.total))
+            np.add(self.total, found, out=self.total, casting="unsafe")
+            self.waiting, self.held = [], 0
+        return self.total
 
-        def add() -> None:
-            np.add(total, np.bincount(np.concatenate(waiting).astype(np.int64), minlength=cells), out=total, casting="unsafe")
-            waiting.clear()
 
+def _commonness(docs: DataFrame, text: str, size: int, cells: int) -> tuple[np.ndarray, np.ndarray]:
+    """How common words are (0 to 127) and how widely held n-grams are (0 to 15), by cell.
+
+    For words it is the logarithm of their number. An n-gram counts by how far its cell exceeds what cells
+    hold by chance, so that it is 0 but for n-grams that many documents share.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words, grams = _Counter(cells), _Counter(cells)
         for batch in batches:
+            for _, hashes, _ in word_hashes(batch.column(0)):
+                words.add(hashes)
             for found in shingle_sets(batch.column(0), size):
-                waiting.append(found & mask)
-                held += len(found)
-                if held > cells:
-                    add()
-                    held = 0
-        if waiting:
-            add()
+                grams.add(found)
         pack = zstandard.ZstdCompressor(level=1)
-        for i in range(0, cells, PIECE):
-            part = total[i : i + PIECE]
-            if part.any():
-                yield pa.RecordBatch.from_pydict({"piece": [i], "counts": [pack.compress(part.tobytes())]})
+        for base, total in ((0, words.flush()), (cells, grams.flush())):
+            for i in range(0, cells, PIECE):
+                if total[i : i + PIECE].any():
+                    yield pa.RecordBatch.from_pydict({"piece": [base + i], "counts": [pack.compress(total[i : i + PIECE].tobytes())]})
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
@@ -73,8 +88,12 @@ def _rarity(docs: DataFrame, text: str, size: int, cells: int) -> np.ndarray:
                 part = np.frombuffer(zstandard.ZstdDecompressor().decompress(counts), dtype=np.uint32)
                 sums[piece] = sums.get(piece, 0) + part.astype(np.uint64)
         for piece, part in sums.items():
-            steps = np.minimum(127, 3 * np.log2(1 + part.astype(float))).astype(np.uint8)
-            yield pa.RecordBatch.from_pydict({"piece": [piece], "steps": [steps.tobytes()]})
+            if piece < cells:
+                steps = np.minimum(127, 3 * np.log2(1.0 + part))
+            else:
+                chance = np.median(part)
+                steps = np.minimum(15, np.log2(1 + np.maximum(0, part - chance - 5 * np.sqrt(chance) - 1)) / 2)
+            yield pa.RecordBatch.from_pydict({"piece": [piece], "steps": [np.ceil(steps).astype(np.uint8).tobytes()]})
 
     parts = (
         docs.select(text)
@@ -83,25 +102,25 @@ def _rarity(docs: DataFrame, text: str, size: int, cells: int) -> np.ndarray:
         .mapInArrow(merge, "piece long, steps binary")
         .collect()
     )
-    rarity = np.zeros(cells, dtype=np.uint8)
+    out = np.zeros(2 * cells, dtype=np.uint8)
     for part in parts:
         steps = np.frombuffer(bytes(part["steps"]), dtype=np.uint8)
-        rarity[part["piece"] : part["piece"] + len(steps)] = steps
-    return rarity
+        out[part["piece"] : part["piece"] + len(steps)] = steps
+    return out[:cells], out[cells:]
 
 
-def _described(docs: DataFrame, text: str, doc_id: str, size: int, least: tuple[int, int], cells: int) -> DataFrame:
+def _described(docs: DataFrame, text: str, doc_id: str, size: int, least: tuple[int, int], common: Broadcast) -> DataFrame:
     """For each document the size, digest, prefix and parities of its set, and how widely its n-grams are held."""
-    rarity = docs.sparkSession.sparkContext.broadcast(_rarity(docs, text, size, cells))
-    mask = np.uint64(cells - 1)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words, grams = common.value
+        mask = np.uint64(len(grams) - 1)
         for batch in batches:
             sizes, digests, prefixes, ends, parities, spread = [], [], [], [0], [], []
-            for found in shingle_sets(batch.column(1), size):
+            for found in shingle_sets(batch.column(1), size, words):
                 n = len(found)
-                steps = rarity.value[found & mask]
-                order = (steps.astype(np.uint64) << np.uint64(56)) | (found >> np.uint64(8))
+                steps = grams[found & mask]
+                order = (steps.astype(np.uint64) << np.uint64(59)) | (found >> np.uint64(5))
                 length = n - -(-least[0] * n // least[1]) + 1 if n else 0
                 prefix = np.sort(np.partition(order, length - 1)[:length] if 0 < length < n else order)
                 sizes.append(n)
@@ -115,18 +134,19 @@ def _described(docs: DataFrame, text: str, doc_id: str, size: int, least: tuple[
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0),
+                    batch.column(2),
                     pa.array(sizes, pa.int32()),
                     pa.array(digests, pa.binary()),
                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.empty(0, np.uint64), *prefixes]).view(np.int64))),
                     *[pa.array(parity[:, i]) for i in range(4)],
                     pa.array(spread, pa.float32()),
                 ],
-                names=["doc_id", "n", "digest", "prefix", "p0", "p1", "p2", "p3", "spread"],
+                names=["doc_id", "text_hash", "n", "digest", "prefix", "p0", "p1", "p2", "p3", "spread"],
             )
 
     kind = docs.schema[doc_id].dataType.simpleString()
-    schema = f"doc_id {kind}, n int, digest binary, prefix array<long>, p0 long, p1 long, p2 long, p3 long, spread float"
-    return docs.select(doc_id, text).mapInArrow(describe, schema)
+    schema = f"doc_id {kind}, text_hash long, n int, digest binary, prefix array<long>, p0 long, p1 long, p2 long, p3 long, spread float"
+    return docs.select(doc_id, text, F.xxhash64(text)).mapInArrow(describe, schema)
 
 
 def _can_reach(a: str, b: str, least: tuple[int, int]) -> Column:
@@ -137,7 +157,7 @@ def _can_reach(a: str, b: str, least: tuple[int, int]) -> Column:
     return (F.least(n, m) * least[1] >= F.greatest(n, m) * least[0]) & (differing <= n + m - 2 * overlap)
 
 
-def _linked(pairs: DataFrame, classes: DataFrame, docs: DataFrame, text: str, doc_id: str, size: int, least: tuple[int, int]) -> DataFrame:
+def _linked(pairs: DataFrame, classes: DataFrame, docs: DataFrame, text: str, doc_id: str, size: int, least: tuple[int, int], common: Broadcast) -> DataFrame:
     """The pairs of classes ``a`` and ``b`` whose sets are similar enough."""
     needed = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct().join(classes.select("class", "doc_id", "digest"), "class")
     bit = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
@@ -150,7 +170,7 @@ def _linked(pairs: DataFrame, classes: DataFrame, docs: DataFrame, text: str, do
         for batch in batches:
             place = batch.column(0).to_numpy(zero_copy_only=False)
             batch = batch.filter(pa.array((wanted.value[place >> 5] >> (place & 31)) & 1 == 1))
-            found = list(shingle_sets(batch.column(1), size))
+            found = list(shingle_sets(batch.column(1), size, common.value[0]))
             ends = np.concatenate([[0], np.cumsum([len(x) for x in found], dtype=np.int64)]).astype(np.int32)
             flat = np.concatenate([np.empty(0, np.uint64), *found]).view(np.int64)
             digests = [hashlib.blake2b(x.tobytes(), digest_size=16).digest() for x in found]
@@ -185,18 +205,21 @@ def similar_groups(
 
     A document's set holds its distinct runs of ``size`` words (:func:`brook.llm.words.shingle_sets`);
     two documents are linked when the shared part of their sets is at least ``least`` (a fraction) of
-    both together. Returns ``doc_id``, ``n_shingles`` (size of the set) and ``component_id`` (the smallest
-    ``doc_id`` that links lead to, its own included).
+    both together. Returns ``doc_id``, ``n_shingles`` (size of the set), ``component_id`` (the smallest
+    ``doc_id`` that links lead to, its own included), ``text_hash`` (xxhash64 of the text) and ``kept``, which is
+    true for the document that has the smallest identifier of its group.
 
     Texts that are null or without words are linked with nothing. Rows with equal sets are linked.
     Repeated rows each get a result. Null identifiers are never the smallest unless all are null.
     """
-    described = freeze(_described(docs, text, doc_id, size, least, cells), "described")
+    common = docs.sparkSession.sparkContext.broadcast(_commonness(docs, text, size, cells))
+    described = freeze(_described(docs, text, doc_id, size, least, common), "described")
     rest = ("n", "prefix", "p0", "p1", "p2", "p3", "spread")
     classes = freeze(
         described.where("n > 0")
         .groupBy("digest")
-        .agg(F.min("doc_id").alias("doc_id"), *[F.first(c).alias(c) for c in rest])
+        .agg(F.min(F.struct(F.col("doc_id").isNull().alias("absent"), "doc_id", "text_hash")).alias("least"), *[F.first(c).alias(c) for c in rest])
+        .withColumn("doc_id", F.col("least.doc_id"))
         .withColumn("class", F.monotonically_increasing_id()),
         "classes",
     )
@@ -218,7 +241,7 @@ def similar_groups(
         .join(traits.alias("y"), (F.col("b") == F.col("y.class")) & _can_reach("x", "y", least))
         .select("a", "b")
     )
-    links = freeze(_linked(freeze(first, "pairs"), classes, docs, text, doc_id, size, least), "links")
+    links = freeze(_linked(freeze(first, "pairs"), classes, docs, text, doc_id, size, least, common), "links")
     groups = connected_components(links)
 
     sides = freeze(
@@ -237,16 +260,30 @@ def similar_groups(
         "pairs",
     )
     if not second.isEmpty():
-        more = _linked(second, classes, docs, text, doc_id, size, least)
+        more = _linked(second, classes, docs, text, doc_id, size, least, common)
         groups = connected_components(groups.toDF("a", "b").union(more))
 
     named = classes.join(groups, F.col("class") == F.col("node"), "left").select(
-        "digest", "doc_id", F.coalesce("component", "class").alias("group")
+        "digest", "least", F.coalesce("component", "class").alias("group")
     )
-    smallest = named.groupBy("group").agg(F.min("doc_id").alias("component_id"))
-    by_digest = named.select("digest", "group").join(smallest, "group").select("digest", "component_id")
-    return described.select("doc_id", "n", "digest").join(by_digest, "digest", "left").select(
+    smallest = named.groupBy("group").agg(F.min("least").alias("stays"))
+    by_digest = named.select("digest", "group").join(smallest, "group").select("digest", "stays")
+    stays = F.col("doc_id").eqNullSafe(F.col("stays.doc_id")) & (F.col("text_hash") == F.col("stays.text_hash"))
+    return described.select("doc_id", "text_hash", "n", "digest").join(by_digest, "digest", "left").select(
         "doc_id",
         F.col("n").cast("long").alias("n_shingles"),
-        F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"),
+        F.when(F.col("n") > 0, F.col("stays.doc_id")).otherwise(F.col("doc_id")).alias("component_id"),
+        "text_hash",
+        (F.col("stays").isNull() | stays).alias("kept"),
     )
+
+
+def drop_similar(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", **options) -> DataFrame:
+    """``docs`` with one document of each group that :func:`similar_groups` finds, that with the smallest identifier.
+
+    Texts without words all stay. Repeated rows stay or go together.
+    """
+    groups = similar_groups(docs, text=text, doc_id=doc_id, **options)
+    gone = groups.where("not kept").select(F.col("doc_id").alias("_gone"), F.col("text_hash").alias("_hash")).distinct()
+    same = F.col(doc_id).eqNullSafe(F.col("_gone")) & (F.xxhash64(text) == F.col("_hash"))
+    return docs.join(gone, same, "left_anti")

@@ -71,24 +71,30 @@ def word_hashes(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
         first = last
 
 
-def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
+def shingle_sets(texts: pa.Array, size: int, commonness: np.ndarray | None = None) -> Iterator[np.ndarray]:
     """For each text the sorted distinct hashes of its runs of ``size`` words.
 
-    A text with fewer words has one hash, of all its words; one without words has none.
+    A text with fewer words has one hash, of all its words; one without words has none. ``commonness``
+    says how common the words in each of its cells are (0 to 127). Its mean over a run is then the upper
+    seven bits of the run's hash, so that runs of rare words come first.
     """
     factors = [np.uint64(pow(_BASE, 2 * i + 3, 1 << 64)) for i in range(size)]
+    low = np.uint64(7)
     for _, words, counts in word_hashes(texts):
         runs = np.zeros(max(0, len(words) - size + 1), dtype=np.uint64)
         for i, factor in enumerate(factors):
             runs += words[i : i + len(runs)] * factor
-        runs = mixed(runs)
+        runs = mixed(runs) >> low
+        if commonness is not None and len(runs):
+            common = np.cumsum(np.append(0, commonness[words & np.uint64(len(commonness) - 1)].astype(np.int64)))
+            runs |= ((common[size:] - common[:-size]) // size).astype(np.uint64) << np.uint64(57)
         start = 0
         for count in counts.tolist():
             if count >= size:
                 yield np.unique(runs[start : start + count - size + 1])
             elif count:
                 whole = sum(int(w) * int(f) for w, f in zip(words[start : start + count], factors)) + count
-                yield mixed(np.array([whole % (1 << 64)], dtype=np.uint64))
+                yield mixed(np.array([whole % (1 << 64)], dtype=np.uint64)) >> low
             else:
                 yield np.empty(0, dtype=np.uint64)
             start += count
