@@ -12,9 +12,11 @@ its own, and what is left of it is packed. Windows still open at the end are joi
 from __future__ import annotations
 
 import os
+from array import array
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,13 +24,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-#: Words whose ids a task remembers at most; others are looked up anew in each batch.
-WORDS_KEPT = 300_000
+#: Words whose ids a worker remembers at most; others are looked up anew in each batch.
+WORDS_KEPT = 600_000
 BATCH_ROWS = 500
 
 
 class WordTokenizer:
-    """Token ids of texts, for tokenizers that drop white space and treat what lies between on its own.
+    """Token ids of texts, for tokenizers that drop white space and capitals and keep letters and marks apart.
 
     Most words of a corpus are common ones, so each is tokenised once and its ids are remembered.
     """
@@ -42,20 +44,43 @@ class WordTokenizer:
         """An array of unsigned 32-bit ids for each text, without special tokens at its ends."""
         words = [text.encode().split() for text in texts]
         new = list(set().union(*words) - self.known.keys())
-        encoded = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        for word, tokens in zip(new, encoded, strict=True):
-            self.known[word] = np.array(tokens.ids, dtype="<u4").tobytes()
+        stems = [_stem(word) for word in new]
+        missing = list({stem for stem, _ in stems}.union({b".", b","}) - self.known.keys())
+        encoded = self.tokenizer.encode_batch_fast([w.decode() for w in missing], add_special_tokens=False)
+        for word, tokens in zip(missing, encoded, strict=True):
+            self.known[word] = array("I", tokens.ids).tobytes()
+        for word, (stem, mark) in zip(new, stems, strict=True):
+            self.known[word] = self.known[stem] + self.known[mark] if mark else self.known[stem]
         ids = [np.frombuffer(b"".join(map(self.known.__getitem__, w)), dtype="<u4") for w in words]
-        for word in new[: max(0, len(self.known) - WORDS_KEPT)]:
-            del self.known[word]
+        if len(self.known) > WORDS_KEPT:
+            for word in (*new, *missing):
+                self.known.pop(word, None)
         return ids
 
 
+@lru_cache(maxsize=1)
+def word_tokenizer(path: str) -> WordTokenizer:
+    """The tokenizer at ``path``; later tasks of the same worker go on with the words it knows."""
+    return WordTokenizer(path)
+
+
+def _stem(word: bytes) -> tuple[bytes, bytes]:
+    """``word`` in small letters without a full stop or comma after its last letter, and that mark.
+
+    A tokenizer for small letters gives the two the same ids apart as together. What may hold a special
+    token, which is told by its exact letters, stays as it is.
+    """
+    if b"<" in word:
+        return word, b""
+    word = word.lower()
+    return (word[:-1], word[-1:]) if word[-1:] in (b".", b",") and word[-2:-1].isalpha() else (word, b"")
+
+
 @dataclass
 class Piece:
-    """A run of one document's tokens."""
+    """A run of one document's tokens; ``doc`` is the document's identifier and number of tokens."""
 
-    doc: int
+    doc: tuple[object, int]
     start: int
     ids: np.ndarray
 
@@ -133,10 +158,8 @@ def pack_documents(
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, packer = WordTokenizer(tokenizer), Packer(length)
-        first = TaskContext.get().partitionId() << 33
-        ids: dict[int, tuple[object, int]] = {}
-        row, sequence = 0, first
+        words, packer = word_tokenizer(tokenizer), Packer(length)
+        sequence = TaskContext.get().partitionId() << 33
 
         def rows(windows: list[list[Piece]]) -> pa.RecordBatch:
             nonlocal sequence
@@ -144,11 +167,8 @@ def pack_documents(
             for window in windows:
                 at = 0
                 for p in window:
-                    name, tokens = ids[p.doc]
-                    out.append((name, p.start, len(p.ids), p.ids.tobytes(), tokens, sequence, at))
+                    out.append((p.doc[0], p.start, len(p.ids), p.ids.tobytes(), p.doc[1], sequence, at))
                     at += len(p.ids)
-                    if p.start + len(p.ids) == tokens and p.start == 0:
-                        del ids[p.doc]
                 sequence += 1
             columns = list(zip(*out, strict=True)) or [[]] * 7
             return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], names=names)
@@ -162,11 +182,9 @@ def pack_documents(
                 texts = [t or "" for t in part.column(1).to_pylist()]
                 for name, tokens in zip(part.column(0).to_pylist(), words.encode(texts), strict=True):
                     tokens = np.append(tokens, np.uint32(end_id))
-                    ids[row] = (name, len(tokens))
-                    full += packer.place(Piece(row, 0, tokens))
-                    row += 1
+                    full += packer.place(Piece((name, len(tokens)), 0, tokens))
                 yield rows(full)
-        if row:
+        if kinds[0] is not None:
             yield rows(packer.finish())
 
     kind = docs.schema[doc_id].dataType.simpleString()
