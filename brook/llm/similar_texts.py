@@ -41,26 +41,6 @@ PIECE = 1 << 16
 FILTER_BITS = 1 << 25
 
 
-class _Counter:
-    """Counts of hashes in cells, which takes them up in large lots."""
-
-    def __init__(self, cells: int) -> None:
-        self.total, self.waiting, self.held = np.zeros(cells, dtype=np.uint32), [], 0
-
-    def add(self, hashes: np.ndarray) -> None:
-        self.waiting.append(hashes & np.uint64(len(self.total) - 1))
-        self.held += len(hashes)
-        if self.held > len(self.total):
-            self.flush()
-
-    def flush(self) -> np.ndarray:
-        if self.waiting:
-            found = np.bincount(np.concatenate(self.waiting).astype(np.int64), minlength=len(self.total))
-            np.add(self.total, found, out=self.total, casting="unsafe")
-            self.waiting, self.held = [], 0
-        return self.total
-
-
 def _commonness(docs: DataFrame, text: str, size: int, cells: int) -> tuple[np.ndarray, np.ndarray]:
     """How common words are (0 to 127) and how widely held n-grams are (0 to 15), by cell.
 
@@ -69,14 +49,15 @@ def _commonness(docs: DataFrame, text: str, size: int, cells: int) -> tuple[np.n
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, grams = _Counter(cells), _Counter(cells)
+        words, grams = np.zeros(cells, dtype=np.uint32), np.zeros(cells, dtype=np.uint32)
+        mask, one = np.uint64(cells - 1), np.uint32(1)
         for batch in batches:
             for _, hashes, _ in word_hashes(batch.column(0)):
-                words.add(hashes)
+                np.add.at(words, (hashes & mask).view(np.int64), one)
             for found in shingle_sets(batch.column(0), size):
-                grams.add(found)
+                np.add.at(grams, (found & mask).view(np.int64), one)
         pack = zstandard.ZstdCompressor(level=1)
-        for base, total in ((0, words.flush()), (cells, grams.flush())):
+        for base, total in ((0, words), (cells, grams)):
             for i in range(0, cells, PIECE):
                 if total[i : i + PIECE].any():
                     yield pa.RecordBatch.from_pydict({"piece": [base + i], "counts": [pack.compress(total[i : i + PIECE].tobytes())]})
