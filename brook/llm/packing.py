@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 #: Words whose ids a worker remembers at most; others are looked up anew in each batch.
-WORDS_KEPT = 600_000
+WORDS_KEPT = 150_000
 BATCH_ROWS = 500
 
 

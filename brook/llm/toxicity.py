@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 import re
 import unicodedata
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 
@@ -167,21 +168,24 @@ def fit_lexicon(
 
     def words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [(w, bool(toxic)) for t, toxic in zip(batch["text"], batch["toxic"], strict=True) for w in set(fold(t).split())]
-            yield pd.DataFrame(found, columns=["word", "toxic"])
+            for at in range(0, len(batch), 500):
+                part, counts = batch.iloc[at : at + 500], (Counter(), Counter())
+                for text, toxic in zip(part["text"], part["toxic"], strict=True):
+                    counts[bool(toxic)].update(set(fold(text).split()))
+                held = list(counts[0].keys() | counts[1].keys())
+                yield pd.DataFrame({"word": held, "a": [counts[1][w] for w in held], "b": [counts[0][w] for w in held]})
 
     counts = {row["toxic"]: row["count"] for row in rows.groupBy("toxic").count().collect()}
     toxic, harmless = counts.get(True, 0), counts.get(False, 0)
     if not toxic or not harmless:
         share = toxic / max(1, toxic + harmless)
         return Lexicon({}, exceptions, (math.log(max(share, 1e-9) / max(1 - share, 1e-9)), 0.0, 0.0, 0.0))
-    with_, without_ = F.count_if(F.col("toxic")), F.count_if(~F.col("toxic"))
     odds = ((F.col("a") + 0.5) / (toxic - F.col("a") + 0.5)) / ((F.col("b") + 0.5) / (harmless - F.col("b") + 0.5))
     terms = (
         rows.select("text", "toxic")
-        .mapInPandas(words, "word string, toxic boolean")
+        .mapInPandas(words, "word string, a long, b long")
         .groupBy("word")
-        .agg(with_.alias("a"), without_.alias("b"))
+        .agg(F.sum("a").alias("a"), F.sum("b").alias("b"))
         .where(F.col("a") >= least_documents)
         .select("word", F.log(odds).alias("weight"))
         .where(F.col("weight") >= math.log(least_odds))
