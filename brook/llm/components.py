@@ -14,9 +14,10 @@ from brook.llm.frames import freeze
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """``node`` and ``component`` (its smallest node) for every node of ``links`` (two columns of nodes).
+    """``node`` and ``component`` (its smallest node) for the nodes of ``links`` (two columns of nodes).
 
-    Nodes that are linked only with themselves or not at all don't appear; nulls are left out.
+    The smallest node of a component stands for itself and doesn't appear, nor do nodes that are linked
+    with themselves only; nulls are left out.
     """
     a, b = links.columns
     edges = freeze(

@@ -12,6 +12,8 @@ from brook.session import run_folder
 #: What separates words: space, tab, LF, VT, FF and CR. Other Unicode spaces are part of words.
 WORD = r"[^\x20\x09-\x0D]+"
 
+BATCH_ROWS = 1000
+
 
 def freeze(frame: DataFrame, name: str) -> DataFrame:
     """Write ``frame`` to the session's shared checkpoint folder and read it back.
@@ -25,6 +27,16 @@ def freeze(frame: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(folder)
 
 
+def small_batches(frame: DataFrame) -> None:
+    """From now on the session passes texts to Python in batches of at most ``BATCH_ROWS`` rows.
+
+    The default of 10,000 rows holds a hundred megabytes of long texts, several times over.
+    """
+    conf = frame.sparkSession.conf
+    if int(conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")) > BATCH_ROWS:
+        conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
+
+
 def without(frame: DataFrame, names: Iterable[str]) -> DataFrame:
     """``frame`` without the columns that an operator is about to add, whatever their case."""
     taken = {name.lower() for name in names}

@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brook.llm.components import connected_components
-from brook.llm.frames import freeze
+from brook.llm.frames import freeze, small_batches
 from brook.llm.words import shingle_sets, word_hashes
 
 #: Cells in which words and n-grams are counted; a power of two.
@@ -193,6 +193,7 @@ def similar_groups(
     Texts that are null or without words are linked with nothing. Rows with equal sets are linked.
     Repeated rows each get a result. Null identifiers are never the smallest unless all are null.
     """
+    small_batches(docs)
     common = docs.sparkSession.sparkContext.broadcast(_commonness(docs, text, size, cells))
     described = freeze(_described(docs, text, doc_id, size, least, common), "described")
     rest = ("n", "prefix", "p0", "p1", "p2", "p3", "spread")
