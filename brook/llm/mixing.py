@@ -107,6 +107,7 @@ def plan_mix(
         without(docs, ADDED)
         .withColumn("size", word_count(F.col(text)))
         .withColumn("_order", order)
+        .withColumn("_text_hash", F.xxhash64(text))
         .withColumn("_slot", F.pmod(order, F.lit(SLOTS)))
     )
     slots = freeze(sized.groupBy(F.col(source).alias("_source"), "_slot").agg(F.sum("size").alias("_slot_size")), "mix")
@@ -140,7 +141,7 @@ def plan_mix(
 
     earlier = (
         Window.partitionBy("_source", "_slot")
-        .orderBy("_order", F.col(doc_id), "size", F.xxhash64(text))
+        .orderBy("_order", F.col(doc_id), "size", "_text_hash")
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     placed = (
