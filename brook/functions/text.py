@@ -53,9 +53,22 @@ def document_lines(text: Column | str) -> Column:
     return F.split(F.regexp_replace(_col(text), "\n\\z", ""), "\n", -1)
 
 
+# Well-formed UTF-8 sequences of two, three and four bytes, each byte read as the character of its number.
+_TWO = r"[\xC2-\xDF][\x80-\xBF]"
+_THREE = r"(?:\xE0[\xA0-\xBF]|[\xE1-\xEC\xEE\xEF][\x80-\xBF]|\xED[\x80-\x9F])[\x80-\xBF]"
+_FOUR = r"(?:\xF0[\x90-\xBF]|[\xF1-\xF3][\x80-\xBF]|\xF4[\x80-\x8F])[\x80-\xBF]{2}"
+# A byte beyond ASCII that neither begins such a sequence nor is its second, third or fourth byte.
+_STRAY = (
+    rf"(?!{_TWO}|{_THREE}|{_FOUR})(?<!(?={_TWO}|{_THREE}|{_FOUR})[\xC2-\xF4])"
+    rf"(?<!(?={_THREE}|{_FOUR})[\xE0-\xF4][\x80-\xBF])(?<!(?={_FOUR})[\xF0-\xF4][\x80-\xBF][\x80-\xBF])[\x80-\xFF]"
+)
+
+
 def decode_utf8(data: Column | str) -> Column:
-    """Bytes decoded as UTF-8, each malformed byte replaced by U+FFFD; null stays null."""
-    return F.make_valid_utf8(_col(data).cast("string"))
+    """Bytes decoded as UTF-8; each byte outside a well-formed sequence becomes one U+FFFD. Null stays null."""
+    text = _col(data).cast("string")
+    single = F.regexp_replace(F.decode(_col(data).cast("binary"), "ISO-8859-1"), _STRAY, "\u00EF\u00BF\u00BD")
+    return F.when(F.is_valid_utf8(text), text).otherwise(F.encode(single, "ISO-8859-1").cast("string"))
 
 
 def strict_integer(text: Column | str) -> Column:

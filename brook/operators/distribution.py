@@ -94,7 +94,7 @@ def cumulative_distribution(
                 ).alias("_start"),
             )
         )
-        if starts.limit(BROADCAST_GROUP_LIMIT + 1).count() <= BROADCAST_GROUP_LIMIT:
+        if starts.count() <= BROADCAST_GROUP_LIMIT:
             starts = F.broadcast(starts)
         result = placed.join(starts, [placed[g].eqNullSafe(starts[g]) for g in groups]).select(
             *[placed[g] for g in groups],

@@ -98,7 +98,7 @@ def roster_age_cumulative_rows(spark: SparkSession, tables_dir: str) -> DataFram
     dist = cumulative_distribution(rows.select("name", "age"), "age", "name").select(
         F.col("age").alias("_age"), "total", F.col("cumulative").alias("current"), "share"
     )
-    if dist.limit(BROADCAST_AGE_LIMIT + 1).count() <= BROADCAST_AGE_LIMIT:
+    if dist.count() <= BROADCAST_AGE_LIMIT:
         dist = F.broadcast(dist)
     return rows.join(dist, rows["age"].eqNullSafe(dist["_age"])).select(
         "file_name", "id", "age", "total", "current", "share"

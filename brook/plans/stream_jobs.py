@@ -34,7 +34,7 @@ from brook.streaming.messages import (
     write_archive,
     write_log,
 )
-from brook.streaming.runs import finish, start
+from brook.streaming.runs import finish, finish_triggered, start
 from brook.streaming.snapshots import latest_totals, read_snapshots, snapshot_schema, write_snapshots
 
 CHAT_TOPIC = "chat-lines"
@@ -170,7 +170,7 @@ def events_message_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = run_folder(spark, "events_message_log")
     messages = events_as_messages(table_stream(spark, tables_dir, "events"))
     lines = messages.select("event_id", message_line(F.col("key"), F.col("value")).alias("line"))
-    finish(write_log(lines, f"{run}/out", f"{run}/checkpoint", trigger=None))
+    finish_triggered(write_log(lines, f"{run}/out", f"{run}/checkpoint", trigger="5 seconds"))
     return spark.read.schema(lines.schema).parquet(f"{run}/out")
 
 
@@ -184,7 +184,7 @@ def message_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``topic, partition, offset, line`` for every delivered message."""
     run = run_folder(spark, "message_log")
     lines = log_lines(_messages(spark, tables_dir))
-    finish(write_log(lines, f"{run}/out", f"{run}/checkpoint", trigger=None))
+    finish_triggered(write_log(lines, f"{run}/out", f"{run}/checkpoint", trigger="5 seconds"))
     return spark.read.schema(lines.schema).parquet(f"{run}/out")
 
 

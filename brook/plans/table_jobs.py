@@ -78,7 +78,7 @@ def upload_orphan_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     files = read_table(spark, tables_dir, "upload_files").select("user_id", "size_bytes")
     per_owner = keyed_sum(files, ["user_id"], F.col("size_bytes"), count_name="files", sum_name="bytes")
     users = read_table(spark, tables_dir, "upload_users").select("user_id").distinct()
-    if users.limit(BROADCAST_USER_LIMIT + 1).count() <= BROADCAST_USER_LIMIT:
+    if users.count() <= BROADCAST_USER_LIMIT:
         users = F.broadcast(users)
     return per_owner.join(users, per_owner["user_id"].eqNullSafe(users["user_id"]), "left_anti")
 

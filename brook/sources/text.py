@@ -39,15 +39,25 @@ def table_stream(
     """The Parquet table ``<tables_dir>/<name>.parquet`` read as a file stream.
 
     The schema is taken from the table's footer once and then fixed, narrowed to ``columns``
-    when given; files that later appear under the same name pattern are picked up batch by batch.
+    when given. A table stored as a folder is read with all its part files, and files that appear in it
+    later are picked up batch by batch.
     """
     schema = read_table(spark, tables_dir, name).schema
     if columns is not None:
         schema = StructType([schema[c] for c in columns])
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(tables_dir)
+    path = f"{tables_dir.rstrip('/')}/{name}.parquet"
+    if _is_folder(spark, path):
+        return reader.parquet(path)
+    # A file stream reads folders only, so a single file is picked out of the one it lies in.
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
+
+
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(location).isDirectory()
 
 
 def text_file_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = 2) -> DataFrame:

@@ -21,6 +21,15 @@ def finish(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
+def finish_triggered(query: StreamingQuery) -> StreamingQuery:
+    """Lets a query on a timer take up all input there is, then stops it."""
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    return query
+
+
 def write_each(stream, handler, checkpoint: str, trigger: str | None = "5 seconds") -> StreamingQuery:
     """Calls ``handler(row)`` for every row on the executors, batch by batch.
 

@@ -14,29 +14,27 @@ from brook.operators.distribution import (
 )
 from brook.sources.roster import parse_roster, roster_rejects
 
-# A roster of eight students; names are invented for the test.
-ROSTER = [
-    "01 张三 30 男",
-    "02 李四 30 女",
-    "03 王五 30 男",
-    "04 赵六 30 女",
-    "05 钱七 29 男",
-    "06 孙八 28 女",
-    "07 周九 31 男",
-    "08 吴十 30 女",
-]
+# An invented climbing club of sixteen.
+ROSTER = [f"{900 + i} {name} {age} {sex}" for i, (name, age, sex) in enumerate([
+    ("Ilse", 17, "F"), ("Bo", 41, "M"), ("Cy", 23, "M"), ("Dag", 35, "M"), ("Eno", 23, "M"), ("Fay", 52, "F"),
+    ("Gil", 19, "M"), ("Hux", 35, "M"), ("Ivo", 44, "M"), ("Jo", 23, "F"), ("Kim", 27, "F"), ("Lu", 35, "F"),
+    ("Mia", 31, "F"), ("Ned", 38, "M"), ("Ola", 29, "F"), ("Pia", 35, "F"),
+])]
 
 
 def _roster(spark, lines):
     return spark.createDataFrame([("class.txt", v) for v in lines], "file_name string, value string")
 
 
-def test_eight_student_roster_threshold_and_bands(spark):
+def test_share_above_that_equals_the_tail_still_counts(spark):
     ages = parse_roster(_roster(spark, ROSTER)).select("name", "age")
+    # Exactly two of sixteen are older than 41, an eighth; one more would be older than 38.
     row = threshold_bands(ages, "age", "name", 0.125, label="age").first()
-    assert row.asDict() == {"threshold": "30", "low": "0<age<=15", "mid": "15<age<=30", "high": "age>30"}
-    dist = {r.age: (r.rows, r.total, r.cumulative, r.share) for r in cumulative_distribution(ages, "age", "name").collect()}
-    assert dist == {"28": (1, 8, 1, 0.875), "29": (1, 8, 2, 0.75), "30": (5, 8, 7, 0.125), "31": (1, 8, 8, 0.0)}
+    assert row.asDict() == {"threshold": "41", "low": "0<age<=20", "mid": "20<age<=40", "high": "age>40"}
+    assert threshold_bands(ages, "age", "name", 0.124).first().threshold == "44"
+    unnamed = ages.withColumn("name", F.when(F.col("age") != "52", F.col("name")))
+    dist = {r.age: (r.total, r.cumulative) for r in cumulative_distribution(unnamed, "age", "name").collect()}
+    assert (dist["35"], dist["44"], dist["52"]) == ((15, 12), (15, 15), (15, 15))
 
 
 def test_text_order_differs_from_numeric_order(spark):
@@ -87,7 +85,7 @@ def test_sweep_row_for_the_default_tail_equals_the_job(spark):
     sweep = {r.tail: r for r in threshold_sweep(ages, "age", "name", [0.01, 0.125, 0.5]).collect()}
     job = threshold_bands(ages, "age", "name").first()
     assert (sweep[0.125].threshold, sweep[0.125].low) == (job.threshold, job.low)
-    assert sweep[0.01].threshold == "5"
+    assert sweep[0.01].threshold == "52"
 
 
 @pytest.mark.parametrize("buckets", [1, 3, 16])
@@ -145,8 +143,8 @@ def test_threshold_job_over_roster_text_files(spark, tmp_path):
     (tmp_path / "a.txt").write_text("\n".join(ROSTER[:4]) + "\n", encoding="utf-8")
     (tmp_path / "b.txt").write_text("\n".join(ROSTER[4:]), encoding="utf-8")
     row = threshold_bands_of_files(spark, str(tmp_path), strict=True).first()
-    assert (row.threshold, row.mid) == ("30", "15<age<=30")
-    assert threshold_bands_of_files(spark, str(tmp_path), numeric=True).first().threshold == 30
+    assert (row.threshold, row.mid) == ("41", "20<age<=40")
+    assert threshold_bands_of_files(spark, str(tmp_path), numeric=True).first().threshold == 41
 
 
 def test_read_lines_keeps_the_file_of_each_line(spark, tmp_path):

@@ -7,6 +7,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from brook.plans import stream_jobs
 from brook.sources.messages import read_message_files
 from brook.streaming.counts import per_record_word_counts, running_totals, running_word_counts, windowed_word_counts
 from brook.streaming.messages import consumed_offsets, log_lines, read_archive, track_offsets, write_archive, write_log
@@ -275,3 +276,14 @@ def test_sliding_count_service_windows_every_token_twice(spark, folder):
     final = latest_totals(snaps, ["window_start", "word"], ["window_end", "cnt"])
     totals = {r.word: r.total for r in final.groupBy("word").agg(F.sum("cnt").alias("total")).collect()}
     assert totals == {"p": 2, "q": 2, "": 2}
+
+
+def test_stream_reads_a_table_of_part_files(spark, folder):
+    rows = spark.range(40).selectExpr("id AS seq", "concat('w', id % 3, ' x') AS value")
+    rows.repartition(4).write.parquet(f"{folder}/parts/stream_lines.parquet")
+    rows.coalesce(1).write.parquet(f"{folder}/whole")
+    single = next(Path(folder, "whole").glob("part-*.parquet"))
+    Path(folder, "one").mkdir()
+    single.rename(Path(folder, "one", "stream_lines.parquet"))
+    counts = [{(r.word, r.cnt) for r in stream_jobs.running_word_count(spark, f"{folder}/{d}").collect()} for d in ("parts", "one")]
+    assert counts[0] == counts[1] == {("w0", 14), ("w1", 13), ("w2", 13), ("x", 40)}

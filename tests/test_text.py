@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from brook.functions.text import ASCII_WHITESPACE, SPACE, document_lines, nonempty_tokens, split_tokens
+from brook.functions.text import ASCII_WHITESPACE, SPACE, decode_utf8, document_lines, nonempty_tokens, split_tokens
 from brook.operators.wordcount import document_word_count, line_tokens, top_words, word_count
 
 VT = "\x0b"
@@ -40,10 +40,25 @@ def test_nonempty_tokens_drop_every_empty_piece(spark):
     assert got == [["a", "b"], [], [], None]
 
 
-def test_sample_word_count(spark):
-    lines = spark.createDataFrame([("hello kite",), ("hello spark",), ("hello scala",), ("hello java",)], "value string")
+def test_word_count_of_a_harbour_log(spark):
+    # Doubled spaces, a word repeated within and across lines, an empty line.
+    log = ["ferry in  ferry out", "", "tug  out at noon"]
+    lines = spark.createDataFrame([(line,) for line in log], "value string")
     got = {r.word: r.cnt for r in word_count(lines).collect()}
-    assert got == {"hello": 4, "kite": 1, "spark": 1, "scala": 1, "java": 1}
+    assert got == {"ferry": 2, "in": 1, "out": 2, "": 3, "tug": 1, "at": 1, "noon": 1}
+
+
+def test_each_stray_byte_becomes_one_replacement_character(spark):
+    cases = {
+        b"a\xe2\x82": "a\ufffd\ufffd",
+        b"a\xffb": "a\ufffdb",
+        b"\x80\xc3\xa9\xa9": "\ufffdé\ufffd",
+        b"\xf0\x9f\x98\x80\xf0\x9f\x98": "😀\ufffd\ufffd\ufffd",
+        b"\xed\xa0\x80\xe6\xbc\xa2": "\ufffd\ufffd\ufffd漢",
+        b"": "",
+    }
+    rows = spark.createDataFrame([(bytearray(k), v) for k, v in cases.items()], "data binary, text string")
+    assert [r.got for r in rows.select(decode_utf8("data").alias("got")).collect()] == list(cases.values())
 
 
 def test_word_count_keeps_case_accents_and_empty_tokens(spark):
