@@ -20,7 +20,6 @@ from brook.session import run_folder
 from brook.sources.messages import decode_messages, events_as_messages
 from brook.sources.text import read_table, table_stream, text_file_stream
 from brook.streaming.counts import (
-    per_record_word_counts,
     running_totals,
     running_word_counts,
     windowed_counts,
@@ -34,6 +33,7 @@ from brook.streaming.messages import (
     write_archive,
     write_log,
 )
+from brook.streaming.occurrences import read_occurrence_counts, write_occurrence_counts
 from brook.streaming.runs import finish, finish_triggered, start
 from brook.streaming.snapshots import latest_totals, read_snapshots, snapshot_schema, write_snapshots
 
@@ -70,9 +70,8 @@ def running_word_count_per_record(spark: SparkSession, tables_dir: str) -> DataF
     """``seq, pos, word, cnt`` for every token occurrence of the line stream."""
     run = run_folder(spark, "running_word_count_per_record")
     lines = table_stream(spark, tables_dir, "stream_lines").select("seq", "value")
-    records = per_record_word_counts(lines, "seq")
-    finish(start(records.writeStream.format("parquet").outputMode("append"), f"{run}/checkpoint", None, f"{run}/out"))
-    return spark.read.schema(records.schema).parquet(f"{run}/out")
+    finish(write_occurrence_counts(lines, f"{run}/out", f"{run}/checkpoint"))
+    return read_occurrence_counts(spark, f"{run}/out")
 
 
 def _sliding(

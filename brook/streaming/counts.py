@@ -1,4 +1,4 @@
-"""Running totals per key, per-record running counts, and counts in time windows.
+"""Running totals per key, and counts in time windows.
 
 Running totals are Spark's streaming aggregation: partial counts per partition before the
 shuffle, one state row per key in the state store, and the changed totals emitted per batch.
@@ -8,13 +8,10 @@ in ``size / slide`` windows, aligned to the epoch in UTC and half-open.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from brook.operators.wordcount import token_array
 
@@ -84,56 +81,3 @@ def windowed_word_counts(
         stream, time = stream.withColumn("received_at", F.current_timestamp()), "received_at"
     tokens = stream.select(F.col(time), F.explode(token_array(text, "whitespace", drop_empty=False)).alias("word"))
     return windowed_counts(tokens, time, ["word"], size, slide, watermark)
-
-
-PER_RECORD_SCHEMA = "seq long, pos int, word string, cnt long"
-# Rows per output frame of the per-record step.
-OUTPUT_CHUNK_ROWS = 100_000
-
-
-def per_record_word_counts(stream: DataFrame, order: str = "seq", text: str = "value") -> DataFrame:
-    """Streaming ``seq, pos, word, cnt``: for every token occurrence, its word's running total.
-
-    Tokens are ASCII-whitespace with empties dropped; ``pos`` is the index among a line's
-    tokens. Within a micro-batch a word's occurrences are ordered by ``order`` then ``pos``;
-    across micro-batches the order is the source's arrival order (modification time for a
-    file stream, offsets for Kafka). The state keeps one count per word. A word's occurrences in one micro-batch are handled
-    together, so the batch size (``maxFilesPerTrigger``, ``maxOffsetsPerTrigger``) bounds the
-    memory a very frequent word needs.
-    """
-    tokens = stream.select(
-        F.col(order).cast("long").alias("seq"),
-        F.posexplode(token_array(text, "whitespace", drop_empty=True)).alias("pos", "word"),
-    ).select("seq", F.col("pos").cast("int").alias("pos"), "word")
-
-    # Defined here so that it is shipped to the executors with the query.
-    def count_occurrences(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        # Only the integer positions are kept (12 bytes an occurrence); the word is the group key.
-        seqs, positions = [], []
-        for batch in batches:
-            seqs.append(batch["seq"].to_numpy(dtype="int64"))
-            positions.append(batch["pos"].to_numpy(dtype="int32"))
-        seq = np.concatenate(seqs)
-        pos = np.concatenate(positions)
-        order = np.lexsort((pos, seq))
-        before = state.get[0] if state.exists else 0
-        total = len(seq)
-        state.update((int(before + total),))
-        for start in range(0, total, OUTPUT_CHUNK_ROWS):
-            taken = order[start : start + OUTPUT_CHUNK_ROWS]
-            yield pd.DataFrame(
-                {
-                    "seq": seq[taken],
-                    "pos": pos[taken],
-                    "word": key[0],
-                    "cnt": np.arange(before + start + 1, before + start + len(taken) + 1, dtype="int64"),
-                }
-            )
-
-    return tokens.groupBy("word").applyInPandasWithState(
-        count_occurrences,
-        outputStructType=PER_RECORD_SCHEMA,
-        stateStructType="cnt long",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )

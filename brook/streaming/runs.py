@@ -2,9 +2,16 @@
 
 from __future__ import annotations
 
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Makes the folder ``path`` on its own file system unless it is there, so that no batch yet reads as no rows."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(location)
+
+
 def start(writer: DataStreamWriter, checkpoint: str, trigger: str | None = None, path: str | None = None) -> StreamingQuery:
     """Starts ``writer`` with its checkpoint; ``trigger=None`` drains the input and stops."""
     writer = writer.option("checkpointLocation", checkpoint)

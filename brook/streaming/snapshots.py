@@ -14,9 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
-from pyspark.errors import AnalysisException
 
-from brook.streaming.runs import start
+from brook.streaming.runs import make_folder, start
 
 
 def write_batch(batch: DataFrame, batch_id: int, path: str, num_files: int | None = None) -> None:
@@ -31,6 +30,7 @@ def write_snapshots(
     updates: DataFrame, path: str, checkpoint: str, trigger: str | None = None, num_files: int | None = None
 ) -> StreamingQuery:
     """Runs a streaming aggregation in ``update`` mode, one snapshot folder per micro-batch."""
+    make_folder(updates.sparkSession, path)
     writer = updates.writeStream.outputMode("update").foreachBatch(
         lambda batch, batch_id: write_batch(batch, batch_id, path, num_files)
     )
@@ -42,11 +42,11 @@ def snapshot_schema(updates: DataFrame) -> StructType:
 
 
 def read_snapshots(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """All snapshot rows with their ``batch_id``; empty when no batch has been written."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+    """All snapshot rows with their ``batch_id``.
+
+    Empty before the first batch; raises an ``AnalysisException`` if there is no such folder.
+    """
+    return spark.read.schema(schema).parquet(path)
 
 
 def latest_totals(snapshots: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:

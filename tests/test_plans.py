@@ -64,14 +64,12 @@ def test_command_line_finds_jobs_by_name():
 def test_shuffle_join_fallbacks_give_the_broadcast_results(spark, monkeypatch):
     import brook.plans.roster_jobs as roster
     import brook.plans.table_jobs as tables
-    import brook.streaming.messages as messages
 
     folder = tables_dir("sf0.001")
     broadcast_rows = sorted(roster.roster_age_cumulative_rows(spark, folder).collect())
     broadcast_orphans = sorted(tables.upload_orphan_files(spark, folder).collect())
     monkeypatch.setattr(roster, "BROADCAST_AGE_LIMIT", 0)
     monkeypatch.setattr(tables, "BROADCAST_USER_LIMIT", 0)
-    monkeypatch.setattr(messages, "BROADCAST_PARTITION_LIMIT", 0)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         shuffled = roster.roster_age_cumulative_rows(spark, folder)

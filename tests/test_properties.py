@@ -126,8 +126,9 @@ def _write_in_files(folder, lines, cuts):
 def test_stream_totals_do_not_depend_on_batch_cuts(spark, tmp_path_factory, stream):
     from collections import Counter
 
-    from brook.streaming.counts import per_record_word_counts, running_word_counts
-    from brook.streaming.runs import finish, start
+    from brook.streaming.counts import running_word_counts
+    from brook.streaming.occurrences import read_occurrence_counts, write_occurrence_counts
+    from brook.streaming.runs import finish
     from brook.streaming.snapshots import latest_totals, read_snapshots, snapshot_schema, write_snapshots
 
     lines, cuts = stream
@@ -143,9 +144,8 @@ def test_stream_totals_do_not_depend_on_batch_cuts(spark, tmp_path_factory, stre
     words = [t for line in lines for t in re.split("[" + re.escape(WHITESPACE) + "]", line) if t]
     assert totals == dict(Counter(words))
 
-    records = per_record_word_counts(source)
-    finish(start(records.writeStream.format("parquet").outputMode("append"), str(folder / "ck2"), None, str(folder / "rec")))
-    got = sorted((r.seq, r.pos, r.word, r.cnt) for r in spark.read.schema(records.schema).parquet(str(folder / "rec")).collect())
+    finish(write_occurrence_counts(source, str(folder / "rec"), str(folder / "ck2")))
+    got = sorted((r.seq, r.pos, r.word, r.cnt) for r in read_occurrence_counts(spark, str(folder / "rec")).collect())
     seen: Counter = Counter()
     expected = []
     for seq, line in enumerate(lines):

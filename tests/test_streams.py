@@ -5,13 +5,16 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from brook.plans import stream_jobs
 from brook.sources.messages import read_message_files
-from brook.streaming.counts import per_record_word_counts, running_totals, running_word_counts, windowed_word_counts
+from brook.streaming.counts import running_totals, running_word_counts, windowed_word_counts
 from brook.streaming.messages import consumed_offsets, log_lines, read_archive, track_offsets, write_archive, write_log
-from brook.streaming.runs import finish, start
+from brook.streaming.occurrences import number_occurrences, read_occurrence_counts, write_occurrence_counts
+from brook.streaming.runs import finish
 from brook.streaming.snapshots import latest_totals, read_snapshots, snapshot_schema, write_snapshots
 
 UTC = dt.timezone.utc
@@ -73,9 +76,8 @@ def test_per_record_counts_and_restart(spark, folder):
     _lines(src, 0, ["x y x"], seqs=[1])
 
     def run():
-        records = per_record_word_counts(_stream(spark, src).select("seq", "value"))
-        finish(start(records.writeStream.format("parquet").outputMode("append"), ck, None, out))
-        return sorted((r.seq, r.pos, r.word, r.cnt) for r in spark.read.schema(records.schema).parquet(out).collect())
+        finish(write_occurrence_counts(_stream(spark, src).select("seq", "value"), out, ck))
+        return sorted((r.seq, r.pos, r.word, r.cnt) for r in read_occurrence_counts(spark, out).collect())
 
     assert run() == [(1, 0, "x", 1), (1, 1, "y", 1), (1, 2, "x", 2)]
     _lines(src, 1, ["x z"], seqs=[2])
@@ -135,6 +137,36 @@ def test_offsets_skip_reread_copies_across_batches_and_restart(spark, folder):
     assert got == {("t", 0): (6, 3), ("t", 1): (1, 1), ("u", 0): (8, 1)}
 
 
+def test_offsets_out_of_order_count_once_each(spark, folder):
+    src, out = f"{folder}/in", f"{folder}/offsets"
+    span = 1 << 20
+    batches = [[10, 11, 12, 30], [3, 4, 5, 11, 12, 13], [11, 4, 31, 29], [span - 1, span, span + 1], [span]]
+    for n, offsets in enumerate(batches):
+        _messages(src, n, [(b"k", b"v", "t", 0, offset) for offset in offsets])
+    finish(track_offsets(read_message_files(spark, src, max_files_per_trigger=1), out, f"{folder}/ck"))
+    got = [tuple(r) for r in consumed_offsets(spark, out).collect()]
+    assert got == [("t", 0, span + 2, len({x for batch in batches for x in batch}))]
+
+
+def test_a_word_in_most_lines_is_numbered_in_parts(spark):
+    # One word in every line, over several parts of lines, and one that begins late.
+    lines = spark.range(0, 50_000, 1, 7)
+    tokens = lines.selectExpr("id AS seq", "0 AS pos", "'hot' AS word").union(
+        lines.where("id >= 40000").selectExpr("id AS seq", "1 AS pos", "'late' AS word")
+    )
+    before = spark.createDataFrame([("hot", 5)], "word string, cnt long")
+    counted = number_occurrences(tokens, before)
+    wrong = counted.where("cnt != CASE word WHEN 'hot' THEN seq + 6 ELSE seq - 39999 END")
+    assert counted.count() == 60_000 and wrong.isEmpty()
+
+
+def test_a_missing_folder_is_no_empty_result(spark, folder):
+    with pytest.raises(AnalysisException):
+        consumed_offsets(spark, f"{folder}/nothing")
+    with pytest.raises(AnalysisException):
+        read_snapshots(spark, f"{folder}/nothing", "word string, cnt long, batch_id long")
+
+
 def test_keyed_running_sum_with_a_weight(spark, folder):
     src = f"{folder}/in"
     _messages(src, 0, [(b"a", b"xyz", "t", 0, 0), (None, b"q", "t", 0, 1), (b"", None, "t", 0, 2)])
