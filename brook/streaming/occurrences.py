@@ -80,4 +80,4 @@ def write_occurrence_counts(
 
 def read_occurrence_counts(spark: SparkSession, path: str) -> DataFrame:
     """``seq, pos, word, cnt`` of all micro-batches written under ``path``."""
-    return spark.read.schema(RECORD_SCHEMA).parquet(f"{path}/records")
+    return spark.read.schema(RECORD_SCHEMA).parquet(f"{path}/records").drop("batch_id")

@@ -77,7 +77,7 @@ def test_per_record_counts_and_restart(spark, folder):
 
     def run():
         finish(write_occurrence_counts(_stream(spark, src).select("seq", "value"), out, ck))
-        return sorted((r.seq, r.pos, r.word, r.cnt) for r in read_occurrence_counts(spark, out).collect())
+        return sorted(tuple(r) for r in read_occurrence_counts(spark, out).collect())
 
     assert run() == [(1, 0, "x", 1), (1, 1, "y", 1), (1, 2, "x", 2)]
     _lines(src, 1, ["x z"], seqs=[2])
