@@ -12,6 +12,7 @@ its own, and what is left of it is packed. Windows still open at the end are joi
 from __future__ import annotations
 
 import os
+import re
 from array import array
 from collections import defaultdict
 from collections.abc import Iterator
@@ -25,9 +26,12 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 #: Words whose ids a worker remembers at most; others are looked up anew in each batch.
-WORDS_KEPT = 150_000
+WORDS_KEPT = 300_000
 BATCH_ROWS = 500
 
+#: A full stop or comma between a letter and white space, which is a token of its own.
+_MARK = re.compile(rb"(?<=[a-z])([.,])(?![^\x20\x09-\x0D])")
+
 
 class WordTokenizer:
     """Token ids of texts, for tokenizers that drop white space and capitals and keep letters and marks apart.
@@ -39,24 +43,38 @@ class WordTokenizer:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[bytes, bytes] = {}
+        suffix, vocabulary = self.tokenizer.model.end_of_word_suffix, self.tokenizer.get_vocab()
+        #: Which ids end a word, if the vocabulary tells.
+        self.ends = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.ends[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """An array of unsigned 32-bit ids for each text, without special tokens at its ends."""
-        words = [text.encode().split() for text in texts]
+        words = [_plain(text.encode()).split() for text in texts]
         new = list(set().union(*words) - self.known.keys())
-        stems = [_stem(word) for word in new]
-        missing = list({stem for stem, _ in stems}.union({b".", b","}) - self.known.keys())
-        encoded = self.tokenizer.encode_batch_fast([w.decode() for w in missing], add_special_tokens=False)
-        for word, tokens in zip(missing, encoded, strict=True):
-            self.known[word] = array("I", tokens.ids).tobytes()
-        for word, (stem, mark) in zip(new, stems, strict=True):
-            self.known[word] = self.known[stem] + self.known[mark] if mark else self.known[stem]
+        self._learn(new)
         ids = [np.frombuffer(b"".join(map(self.known.__getitem__, w)), dtype="<u4") for w in words]
         if len(self.known) > WORDS_KEPT:
-            for word in (*new, *missing):
-                self.known.pop(word, None)
+            for word in new:
+                del self.known[word]
         return ids
 
+    def _learn(self, words: list[bytes]) -> None:
+        """Remember the ids of ``words``. Those of letters only are tokenised as one text, which is faster."""
+        texts = [word.decode() for word in words]
+        letters = [text.lower().isalpha() for text in texts]
+        whole = [text for text, plain in zip(texts, letters, strict=True) if plain]
+        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(whole)], add_special_tokens=False)[0].ids, dtype="<u4")
+        ends = np.flatnonzero(self.ends[ids]) + 1
+        if len(ends) != len(whole):
+            letters, ends = [False] * len(words), []
+        bounds, packed = (4 * np.append(0, ends)).astype(int).tolist(), ids.tobytes()
+        self.known.update(zip((w for w, plain in zip(words, letters, strict=True) if plain), map(packed.__getitem__, map(slice, bounds, bounds[1:]))))
+        rest = [i for i, plain in enumerate(letters) if not plain]
+        encoded = self.tokenizer.encode_batch_fast([texts[i] for i in rest], add_special_tokens=False)
+        for i, tokens in zip(rest, encoded, strict=True):
+            self.known[words[i]] = array("I", tokens.ids).tobytes()
+
 
 @lru_cache(maxsize=1)
 def word_tokenizer(path: str) -> WordTokenizer:
@@ -64,16 +82,13 @@ def word_tokenizer(path: str) -> WordTokenizer:
     return WordTokenizer(path)
 
 
-def _stem(word: bytes) -> tuple[bytes, bytes]:
-    """``word`` in small letters without a full stop or comma after its last letter, and that mark.
+def _plain(text: bytes) -> bytes:
+    """``text`` in small letters, with full stops and commas at the ends of words set apart: it has the same ids.
 
-    A tokenizer for small letters gives the two the same ids apart as together. What may hold a special
-    token, which is told by its exact letters, stays as it is.
+    Left as they are: texts that may hold a special token, which is told by its exact letters, and those with
+    accents of their own, which some small letters join with but capitals don't.
     """
-    if b"<" in word:
-        return word, b""
-    word = word.lower()
-    return (word[:-1], word[-1:]) if word[-1:] in (b".", b",") and word[-2:-1].isalpha() else (word, b"")
+    return text if b"<|" in text or b"\xcc" in text else _MARK.sub(rb" \1", text.lower())
 
 
 @dataclass
