@@ -43,7 +43,7 @@ def main(argv: list[str] | None = None) -> None:
         job.add_argument("--output-files", type=int, default=16, help="part files written per micro-batch")
     sliding.add_argument("--size", default="2 seconds")
     sliding.add_argument("--slide", default="1 second")
-    sliding.add_argument("--watermark", help="drop window state this long after the window ends")
+    sliding.add_argument("--watermark", default="0 seconds", help="close windows this long after they end")
     for job in (log, count, sliding):
         job.add_argument("--out", required=True)
         job.add_argument("--checkpoint", required=True)
@@ -64,7 +64,10 @@ def main(argv: list[str] | None = None) -> None:
             updates = windowed_word_counts(lines, None, "value", args.size, args.slide, args.watermark)
         # Changed totals are compacted per micro-batch, so a long-running stream does not write one
         # small file per state partition every few seconds.
-        query = write_snapshots(updates, args.out, args.checkpoint, trigger, num_files=args.output_files)
+        # A window of a running service is written once, when it closes. A drained folder has no later
+        # batch that would close the last windows, so changed counts are written as they are.
+        mode = "append" if args.job == "sliding-count" and not args.once else "update"
+        query = write_snapshots(updates, args.out, args.checkpoint, trigger, args.output_files, mode)
     query.awaitTermination()
 
 

@@ -59,9 +59,14 @@ def running_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _final(spark, "running_word_count", running_word_counts(lines), ["word"], ["cnt"])
 
 
-def running_word_count_batch_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``word, cnt, batch_id``: the totals each micro-batch changed, one folder per batch."""
-    lines = table_stream(spark, tables_dir, "stream_lines", columns=["value"])
+def running_word_count_batch_snapshots(
+    spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """``word, cnt, batch_id``: the totals each micro-batch changed, one folder per batch.
+
+    A batch reads ``max_files_per_trigger`` files of the table, or all that are there.
+    """
+    lines = table_stream(spark, tables_dir, "stream_lines", max_files_per_trigger, ["value"])
     _, snaps = _run_snapshots(spark, "running_word_count_batch_snapshots", running_word_counts(lines))
     return snaps
 
@@ -134,14 +139,18 @@ def stream_late_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def sliding_word_count_watermarked(spark: SparkSession, tables_dir: str, watermark: str = "10 seconds") -> DataFrame:
+def sliding_word_count_watermarked(
+    spark: SparkSession, tables_dir: str, watermark: str = "10 seconds", max_files_per_trigger: int | None = None
+) -> DataFrame:
     """``window_start, window_end, word, cnt`` emitted once per window when it closes.
 
     Lines later than the watermark are dropped, and windows still open when the input ends
-    are not emitted, as in a running stream.
+    are not emitted, as in a running stream. The watermark moves between micro-batches, which read
+    ``max_files_per_trigger`` files of the table each, and drops lines from the second batch after that on; a table read in one
+    batch has no late lines.
     """
     run = run_folder(spark, "sliding_word_count_watermarked")
-    lines = table_stream(spark, tables_dir, "stream_lines").select("arrived_at", "value")
+    lines = table_stream(spark, tables_dir, "stream_lines", max_files_per_trigger).select("arrived_at", "value")
     closed = windowed_word_counts(lines, "arrived_at", "value", "2 seconds", "1 second", watermark)
     finish(start(closed.writeStream.format("parquet").outputMode("append"), f"{run}/checkpoint", None, f"{run}/out"))
     return spark.read.schema(closed.schema).parquet(f"{run}/out")

@@ -27,11 +27,20 @@ def write_batch(batch: DataFrame, batch_id: int, path: str, num_files: int | Non
 
 
 def write_snapshots(
-    updates: DataFrame, path: str, checkpoint: str, trigger: str | None = None, num_files: int | None = None
+    updates: DataFrame,
+    path: str,
+    checkpoint: str,
+    trigger: str | None = None,
+    num_files: int | None = None,
+    mode: str = "update",
 ) -> StreamingQuery:
-    """Runs a streaming aggregation in ``update`` mode, one snapshot folder per micro-batch."""
+    """Runs a streaming aggregation, one snapshot folder per micro-batch.
+
+    In ``update`` mode a folder holds the totals that its batch changed. With a watermark, ``append`` writes
+    each window once, in the batch that closes it.
+    """
     make_folder(updates.sparkSession, path)
-    writer = updates.writeStream.outputMode("update").foreachBatch(
+    writer = updates.writeStream.outputMode(mode).foreachBatch(
         lambda batch, batch_id: write_batch(batch, batch_id, path, num_files)
     )
     return start(writer, checkpoint, trigger)

@@ -50,6 +50,7 @@ def test_batch_snapshots_end_in_the_final_totals(spark):
 
 
 def test_watermarked_windows_emit_exact_counts_once(spark):
+    # The whole table is one batch, so that no line is late.
     folder = tables_dir("sf0.001")
     closed = stream_jobs.sliding_word_count_watermarked(spark, folder)
     exact = stream_jobs.sliding_word_count(spark, folder)

@@ -1,6 +1,7 @@
 """Streaming jobs fed from files in several micro-batches, including a stop and restart."""
 
 import datetime as dt
+import time
 from pathlib import Path
 
 import pyarrow as pa
@@ -319,3 +320,31 @@ def test_stream_reads_a_table_of_part_files(spark, folder):
     single.rename(Path(folder, "one", "stream_lines.parquet"))
     counts = [{(r.word, r.cnt) for r in stream_jobs.running_word_count(spark, f"{folder}/{d}").collect()} for d in ("parts", "one")]
     assert counts[0] == counts[1] == {("w0", 14), ("w1", 13), ("w2", 13), ("x", 40)}
+
+
+def test_closed_windows_are_written_once_and_late_lines_dropped(spark, folder):
+    table = f"{folder}/stream_lines.parquet"
+    # Made-up lines; the fourth arrives minutes after its time.
+    for seq, (second, value) in enumerate([(0, "a a"), (200, "b"), (300, "b"), (1, "a late"), (400, "c")]):
+        line = spark.range(1).select(F.lit(seq).alias("seq"), F.timestamp_seconds(F.lit(second)).alias("arrived_at"), F.lit(value).alias("value"))
+        line.coalesce(1).write.mode("append").parquet(table)
+    closed = stream_jobs.sliding_word_count_watermarked(spark, folder, max_files_per_trigger=1)
+    assert sorted((r.word, r.cnt) for r in closed.collect()) == [("a", 2)] * 2 + [("b", 1)] * 4
+    snaps = stream_jobs.running_word_count_batch_snapshots(spark, folder, max_files_per_trigger=1)
+    assert sorted((r.batch_id, r.cnt) for r in snaps.where("word = 'a'").collect()) == [(0, 2), (3, 3)]
+
+
+def test_windows_of_processing_time_close_when_later_lines_arrive(spark, folder):
+    src = f"{folder}/in"
+    _lines(src, 0, ["p"])
+    updates = windowed_word_counts(_stream(spark, src), None, "value", "2 seconds", "1 second", "0 seconds")
+    query = write_snapshots(updates, f"{folder}/out", f"{folder}/ck", trigger="1 second", mode="append")
+    try:
+        query.processAllAvailable()
+        time.sleep(2.5)
+        _lines(src, 1, ["q"])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    rows = read_snapshots(spark, f"{folder}/out", snapshot_schema(updates)).where("word = 'p'").collect()
+    assert len({r.window_start for r in rows}) == len(rows) == 2 and all(r.cnt == 1 for r in rows)
