@@ -21,9 +21,9 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def mixed_words(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How many words a mix of the sources, weighted 5, 2 and 1 in turn, takes from each document."""
+    """How many words a mix of the sources, weighted 5, 2 and 1 in turn, takes from each document, and the shard of each copy."""
     plan = mixing.plan_mix(_table(spark, tables_dir, "documents"))
-    return plan.select("doc_id", "size", "source_size", "target", "taken")
+    return plan.select("doc_id", "size", "source_size", "target", "taken", F.col("draws.shard").alias("shards"))
 
 
 def exact_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -27,6 +27,10 @@ ADDED = ("size", "source_size", "target", "taken", "draws")
 #: Random parts that a source's documents are numbered in, so that no task sees a whole source.
 SLOTS = 4096
 
+#: Shards that even a small mix is dealt to, and blocks that each of them gets at least.
+LEAST_SHARDS = 16
+LEAST_BLOCKS = 16
+
 
 def mix_targets(sizes: Sequence[int], weights: Sequence[float], max_repeats: int) -> list[float]:
     """Words that each source gives: all words shared by weight, none above ``max_repeats`` times its size.
@@ -99,6 +103,9 @@ def plan_mix(
       target, rounded: documents are taken whole but for the last one of each source;
     - ``draws``: an array with an entry for each copy in the mix: ``copy``, ``words``, and its ``shard``.
 
+    A shard has about ``shard_words`` words, made of blocks of ``block_words``. Both are smaller where the mix
+    would otherwise have fewer than ``LEAST_SHARDS`` shards, or a shard fewer than ``LEAST_BLOCKS`` blocks.
+
     The result depends on ``seed`` and the rows only, not on how they are partitioned. Documents
     without words take no part. One row per source passes through the driver.
     """
@@ -115,8 +122,9 @@ def plan_mix(
     sizes = [row[1] for row in totals]
     targets = mix_targets(sizes, [weights[i % len(weights)] for i in range(len(sizes))], max_repeats)
     quotas = [round(t) for t in targets]
+    shards = max(LEAST_SHARDS, -(-sum(quotas) // shard_words))
+    block_words = max(1, min(block_words, sum(quotas) // (shards * LEAST_BLOCKS)))
     blocks = tuple(-(-q // block_words) for q in quotas)
-    shards = max(1, -(-sum(quotas) // shard_words))
     sources = docs.sparkSession.createDataFrame(
         [(row[0], i, size, target, quota) for i, (row, size, target, quota) in enumerate(zip(totals, sizes, targets, quotas, strict=True))],
         "_name string, _index int, source_size long, target double, _quota long",
