@@ -198,5 +198,13 @@ def mixed_documents(plan: DataFrame, text: str = "text", doc_id: str = "doc_id",
     return plan.withColumn("_draw", F.explode("draws")).select(
         *[F.when(F.col("_draw.words") < F.col("size"), part).otherwise(F.col(c)).alias(c) if c == text else F.col(f"`{c}`") for c in own if c not in ("shard", "position")],
         F.col("_draw.shard").alias("shard"),
-        F.xxhash64(F.lit(seed), "_draw.shard", "_draw.copy", doc_id).alias("position"),
+        F.xxhash64(F.lit(seed), "_draw.shard", "_draw.copy", doc_id, text).alias("position"),
     )
+
+
+def in_mixed_order(mixed: DataFrame) -> DataFrame:
+    """The rows of :func:`mixed_documents` in the order to read them in: shard by shard, each in random order.
+
+    Every shard is dealt out in 256 ranges of ``position``, so that no task holds a whole one.
+    """
+    return mixed.repartition("shard", F.shiftright("position", 56)).sortWithinPartitions("shard", "position")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from brook.llm.exact_copies import drop_exact_copies
 from brook.llm.frames import freeze
 from brook.llm.jobs import fitted_lexicon, word_tokenizer
-from brook.llm.mixing import mixed_documents, plan_mix
+from brook.llm.mixing import in_mixed_order, mixed_documents, plan_mix
 from brook.llm.packing import pack_documents
 from brook.llm.similar_texts import drop_similar
 from brook.llm.toxicity import drop_toxic
@@ -34,8 +34,8 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def mixed_by_source(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents as often as the mix of their sources takes them."""
-    mixed = mixed_documents(plan_mix(docs)).select(*docs.columns)
+    """Documents as often as the mix of their sources takes them, in random order."""
+    mixed = in_mixed_order(mixed_documents(plan_mix(docs))).select(*docs.columns)
     return mixed.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else mixed
 
 
