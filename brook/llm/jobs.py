@@ -63,9 +63,9 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def similar_document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Groups of documents that share nine tenths of their three-word runs, directly or through others."""
+    """Groups of documents that share nine tenths of their three-word runs, directly or through others, and the number of direct links."""
     return similar_texts.similar_groups(_table(spark, tables_dir, "documents"), size=3, least=(90, 100)).select(
-        "doc_id", "n_shingles", "component_id"
+        "doc_id", "n_shingles", "component_id", "n_links"
     )
 
 

@@ -15,6 +15,10 @@ which n-grams are taken. Taking rare ones first makes such a meeting telling:
 Thousands of near copies of one text would make millions of pairs. Every n-gram therefore first presents
 its holders to one of them only, the one whose n-grams are most widely held, as the original of a group
 of copies is. What that links needs no further pairs; holders that are still apart are then all compared.
+
+That finds the groups, and all links lie within them. To count the links of each document, every two classes
+of a group are compared once. A group is cut into parts of bounded size, and a task compares two parts at a
+time by a matrix product, so that links are counted where they are found and never become rows.
 """
 
 from __future__ import annotations
@@ -40,6 +44,10 @@ PIECE = 1 << 16
 #: Bits of the filter that tells which documents' sets are needed; a power of two.
 FILTER_BITS = 1 << 25
 
+#: Classes in a part of a group, and n-grams in a slice of the matrix that two parts are compared with.
+PART_CLASSES = 256
+SLICE = 4096
+
 
 def _commonness(docs: DataFrame, text: str, size: int, cells: int) -> tuple[np.ndarray, np.ndarray]:
     """How common words are (0 to 127) and how widely held n-grams are (0 to 15), by cell.
@@ -138,8 +146,8 @@ def _can_reach(a: str, b: str, least: tuple[int, int]) -> Column:
     return (F.least(n, m) * least[1] >= F.greatest(n, m) * least[0]) & (differing <= n + m - 2 * overlap)
 
 
-def _linked(pairs: DataFrame, classes: DataFrame, docs: DataFrame, text: str, doc_id: str, size: int, least: tuple[int, int], common: Broadcast) -> DataFrame:
-    """The pairs of classes ``a`` and ``b`` whose sets are similar enough."""
+def _linked(pairs: DataFrame, classes: DataFrame, docs: DataFrame, text: str, doc_id: str, size: int, least: tuple[int, int], common: Broadcast) -> tuple[DataFrame, DataFrame]:
+    """The pairs of classes ``a`` and ``b`` whose sets are similar enough, and the sets of all classes in ``pairs``."""
     needed = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct().join(classes.select("class", "doc_id", "digest"), "class")
     bit = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
     words = needed.groupBy(F.shiftright(bit, 5).alias("word")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit.bitwiseAND(31).cast("int"))).alias("bits")).toPandas()
@@ -166,12 +174,75 @@ def _linked(pairs: DataFrame, classes: DataFrame, docs: DataFrame, text: str, do
     )
     shared = F.size(F.array_intersect("x.members", "y.members"))
     union = F.size("x.members") + F.size("y.members") - shared
-    return (
+    similar = (
         pairs.join(members.alias("x"), F.col("a") == F.col("x.class"))
         .join(members.alias("y"), F.col("b") == F.col("y.class"))
         .where(shared * least[1] >= union * least[0])
         .select("a", "b")
     )
+    return similar, members
+
+
+def _linked_rows(part: np.ndarray, copies: np.ndarray, members: pa.ListArray, least: tuple[int, int]) -> np.ndarray:
+    """For each set the number of rows (``copies`` for each other set) that it is linked with.
+
+    Sets of two parts are compared across parts only, those of a single part with each other.
+    """
+    sizes = np.diff(members.offsets.to_numpy())
+    known, grams = np.unique(members.flatten().to_numpy(), return_inverse=True)
+    order = np.argsort(grams, kind="stable")
+    owner, grams = np.repeat(np.arange(len(sizes)), sizes)[order], grams[order]
+    shared = np.zeros((len(sizes), len(sizes)))
+    for start in range(0, len(known), SLICE):
+        low, high = np.searchsorted(grams, [start, start + SLICE])
+        held = np.zeros((len(sizes), min(SLICE, len(known) - start)), dtype=np.float32)
+        held[owner[low:high], grams[low:high] - start] = 1
+        shared += held @ held.T
+    linked = shared * least[1] >= (sizes[:, None] + sizes - shared) * least[0]
+    linked &= part[:, None] != part if part.min() != part.max() else ~np.eye(len(part), dtype=bool)
+    return linked @ copies
+
+
+def _count_links(grouped: DataFrame, sets: DataFrame, least: tuple[int, int]) -> DataFrame:
+    """``class`` and ``others``: how many rows with other sets each class of ``grouped`` is linked with, if any."""
+    parts = grouped.groupBy("group").agg(F.count(F.lit(1)).alias("classes")).where("classes > 1")
+    part = F.pmod(F.xxhash64("class"), F.col("parts")).cast("int")
+    cells = (
+        grouped.join(parts.select("group", F.ceil(F.col("classes") / PART_CLASSES).cast("int").alias("parts")), "group")
+        .withColumn("part", part)
+        .join(sets, "class")
+        .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        .select("group", F.least("part", "with").alias("low"), F.greatest("part", "with").alias("high"), "part", "class", "copies", "members")
+    )
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cell, held = None, []
+
+        def counted() -> pa.RecordBatch:
+            rows = pa.Table.from_batches(held).combine_chunks().to_batches()[0]
+            others = _linked_rows(rows["part"].to_numpy(), rows["copies"].to_numpy(), rows["members"], least)
+            return pa.RecordBatch.from_arrays([rows["class"], pa.array(others, pa.int64())], names=["class", "others"])
+
+        for batch in batches:
+            keys = np.stack([batch[name].to_numpy() for name in ("group", "low", "high")], axis=1)
+            edges = [0, *(np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1).tolist(), len(keys)]
+            done = []
+            for start, end in zip(edges, edges[1:]):
+                if end > start:
+                    key = tuple(keys[start].tolist())
+                    if held and key != cell:
+                        done.append(counted())
+                        held = []
+                    cell = key
+                    held.append(batch.slice(start, end - start))
+            if done:
+                yield pa.Table.from_batches(done).combine_chunks().to_batches()[0]
+        if held:
+            yield counted()
+
+    key = ("group", "low", "high")
+    found = cells.repartition(*key).sortWithinPartitions(*key).mapInArrow(count, "class long, others long")
+    return found.groupBy("class").agg(F.sum("others").alias("others"))
 
 
 def similar_groups(
@@ -181,14 +252,16 @@ def similar_groups(
     size: int = 5,
     least: tuple[int, int] = (8, 10),
     cells: int = CELLS,
+    count_links: bool = True,
 ) -> DataFrame:
     """For each row of ``docs`` the group of documents that links lead to.
 
     A document's set holds its distinct runs of ``size`` words (:func:`brook.llm.words.shingle_sets`);
     two documents are linked when the shared part of their sets is at least ``least`` (a fraction) of
     both together. Returns ``doc_id``, ``n_shingles`` (size of the set), ``component_id`` (the smallest
-    ``doc_id`` that links lead to, its own included), ``text_hash`` (xxhash64 of the text) and ``kept``, which is
-    true for the document that has the smallest identifier of its group.
+    ``doc_id`` that links lead to, its own included), ``text_hash`` (xxhash64 of the text), ``kept``, which is
+    true for the document that has the smallest identifier of its group, and with ``count_links`` also ``n_links``,
+    the number of other rows that the document is linked with.
 
     Texts that are null or without words are linked with nothing. Rows with equal sets are linked.
     Repeated rows each get a result. Null identifiers are never the smallest unless all are null.
@@ -200,7 +273,11 @@ def similar_groups(
     classes = freeze(
         described.where("n > 0")
         .groupBy("digest")
-        .agg(F.min(F.struct(F.col("doc_id").isNull().alias("absent"), "doc_id", "text_hash")).alias("least"), *[F.first(c).alias(c) for c in rest])
+        .agg(
+            F.min(F.struct(F.col("doc_id").isNull().alias("absent"), "doc_id", "text_hash")).alias("least"),
+            F.count(F.lit(1)).alias("copies"),
+            *[F.first(c).alias(c) for c in rest],
+        )
         .withColumn("doc_id", F.col("least.doc_id"))
         .withColumn("class", F.monotonically_increasing_id()),
         "classes",
@@ -223,8 +300,8 @@ def similar_groups(
         .join(traits.alias("y"), (F.col("b") == F.col("y.class")) & _can_reach("x", "y", least))
         .select("a", "b")
     )
-    links = freeze(_linked(freeze(first, "pairs"), classes, docs, text, doc_id, size, least, common), "links")
-    groups = connected_components(links)
+    links, sets = _linked(freeze(first, "pairs"), classes, docs, text, doc_id, size, least, common)
+    groups = connected_components(freeze(links, "links"))
 
     sides = freeze(
         met.drop("lead")
@@ -242,14 +319,19 @@ def similar_groups(
         "pairs",
     )
     if not second.isEmpty():
-        more = _linked(second, classes, docs, text, doc_id, size, least, common)
+        more, more_sets = _linked(second, classes, docs, text, doc_id, size, least, common)
         groups = connected_components(groups.toDF("a", "b").union(more))
+        sets = sets.union(more_sets.join(sets.select("class"), "class", "left_anti"))
 
     named = classes.join(groups, F.col("class") == F.col("node"), "left").select(
-        "digest", "least", F.coalesce("component", "class").alias("group")
+        "digest", "least", "class", "copies", F.coalesce("component", "class").alias("group")
     )
     smallest = named.groupBy("group").agg(F.min("least").alias("stays"))
-    by_digest = named.select("digest", "group").join(smallest, "group").select("digest", "stays")
+    by_digest = named.join(smallest, "group").select("digest", "stays", "class", "copies")
+    n_links = []
+    if count_links:
+        by_digest = by_digest.join(_count_links(named.select("group", "class", "copies"), sets, least), "class", "left")
+        n_links = [(F.coalesce("copies", F.lit(1)) - 1 + F.coalesce("others", F.lit(0))).alias("n_links")]
     stays = F.col("doc_id").eqNullSafe(F.col("stays.doc_id")) & (F.col("text_hash") == F.col("stays.text_hash"))
     return described.select("doc_id", "text_hash", "n", "digest").join(by_digest, "digest", "left").select(
         "doc_id",
@@ -257,6 +339,7 @@ def similar_groups(
         F.when(F.col("n") > 0, F.col("stays.doc_id")).otherwise(F.col("doc_id")).alias("component_id"),
         "text_hash",
         (F.col("stays").isNull() | stays).alias("kept"),
+        *n_links,
     )
 
 
@@ -265,7 +348,7 @@ def drop_similar(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", **
 
     Texts without words all stay. Repeated rows stay or go together.
     """
-    groups = similar_groups(docs, text=text, doc_id=doc_id, **options)
+    groups = similar_groups(docs, text=text, doc_id=doc_id, count_links=False, **options)
     gone = groups.where("not kept").select(F.col("doc_id").alias("_gone"), F.col("text_hash").alias("_hash")).distinct()
     same = F.col(doc_id).eqNullSafe(F.col("_gone")) & (F.xxhash64(text) == F.col("_hash"))
     return docs.join(gone, same, "left_anti")
