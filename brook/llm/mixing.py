@@ -186,16 +186,20 @@ def plan_mix(
     )
 
 
-def mixed_documents(plan: DataFrame, text: str = "text", doc_id: str = "doc_id", seed: int = 0) -> DataFrame:
+def mixed_documents(plan: DataFrame, text: str = "text", doc_id: str = "doc_id", seed: int = 0, whole: bool = False) -> DataFrame:
     """The documents of the mix: a row for each copy that ``plan`` (from :func:`plan_mix`) draws.
 
     Has the planned documents' own columns, ``shard`` and ``position`` (sort a shard by it to read it
-    in random order). A copy of which the mix takes only a part keeps its first words.
+    in random order). A copy of which the mix takes only a part keeps its first words. With ``whole`` no text is cut:
+    such a copy is taken whole or left out, whichever ends nearer to the target of its source.
     """
     own = [c for c in plan.columns if c not in ADDED]
     between = r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])"
     part = F.array_join(F.slice(F.split(text, between), F.lit(1), F.col("_draw.words").cast("int")), "")
-    return plan.withColumn("_draw", F.explode("draws")).select(
+    drawn = plan.withColumn("_draw", F.explode("draws"))
+    if whole:
+        drawn, part = drawn.where(2 * F.col("_draw.words") >= F.col("size")), F.col(text)
+    return drawn.select(
         *[F.when(F.col("_draw.words") < F.col("size"), part).otherwise(F.col(c)).alias(c) if c == text else F.col(f"`{c}`") for c in own if c not in ("shard", "position")],
         F.col("_draw.shard").alias("shard"),
         F.xxhash64(F.lit(seed), "_draw.shard", "_draw.copy", doc_id, text).alias("position"),

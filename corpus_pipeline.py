@@ -7,7 +7,6 @@ the last returns packed sequences.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from brook.llm.exact_copies import drop_exact_copies
 from brook.llm.frames import freeze
@@ -34,9 +33,8 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def mixed_by_source(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents as often as the mix of their sources takes them, in random order."""
-    mixed = in_mixed_order(mixed_documents(plan_mix(docs))).select(*docs.columns)
-    return mixed.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else mixed
+    """Whole documents as often as the mix of their sources takes them, in random order."""
+    return in_mixed_order(mixed_documents(plan_mix(docs), whole=True)).select(*docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
