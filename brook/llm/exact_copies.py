@@ -1,11 +1,13 @@
 """Exact copies found by sorting the contents.
 
 Rows are range-partitioned by their text at sampled splitters and sorted there, so equal texts lie
-next to each other and one pass that compares the whole texts of neighbours finds the runs of copies.
+next to each other, and one pass that compares whole neighbouring texts finds the groups of copies.
 A splitter is the start of a text and a hash of all of it, which keeps the sample that the driver
-gathers small whatever the length of the texts. A text that very many rows share would fill one partition; the sort key therefore
-ends in a spread number taken from the identifier, which lets the splitters cut such a text into
-several runs. Only one row per run then meets the other runs of its text, by SHA-256.
+gathers small whatever the length of the texts.
+
+A text with very many copies would fill one partition. Such texts are counted beforehand; their sort key
+ends in a number taken from the identifier, so that splitters can cut their copies into several runs.
+Only these runs have to be joined up. There are at most ``HOT_TEXTS`` such texts, whatever the input.
 """
 
 from __future__ import annotations
@@ -13,71 +15,89 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from brook.llm.frames import without
+from brook.llm.frames import tucked, untucked
 
 ADDED = ("keep_id", "group_size", "kept", "text_sha256")
 
 #: Characters of a text that a splitter holds.
 HEAD = 16
 
-#: Runs that the copies of one text are spread over at most.
+#: Texts that are cut into runs at most, the copies that each of them has at least, and the runs it is cut into at most.
+HOT_TEXTS = 100_000
+LEAST_COPIES = 1000
 SPREAD = 256
 
 
+def _grouped(docs: DataFrame, text: str, doc_id: str, keep: str, least_copies: int) -> DataFrame:
+    """The rows of ``docs``, tucked away, with the four ``ADDED`` columns."""
+    if keep not in ("smallest", "largest"):
+        raise ValueError(f"keep must be 'smallest' or 'largest', not {keep!r}")
+    smallest = keep == "smallest"
+    rows = (
+        tucked(docs, text, doc_id)
+        .withColumn("body", F.coalesce("text", F.lit("")))
+        .withColumn("hash", F.xxhash64("body"))
+    )
+    copies = max(least_copies, -(-rows.count() // HOT_TEXTS))
+    hot = rows.groupBy("hash").agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > copies).select("hash")
+    # Each of these texts has more than one HOT_TEXTSth of all rows.
+    firsts = (
+        rows.join(F.broadcast(hot), "hash", "left_semi")
+        .groupBy("body")
+        .agg((F.min("id") if smallest else F.max("id")).alias("first"), F.count(F.lit(1)).alias("copies"))
+        .select(F.sha2("body", 256).alias("sha"), "first", "copies")
+    )
+
+    run = Window.partitionBy("head", "hash", "spread", "body").orderBy(
+        F.col("id").asc_nulls_last() if smallest else F.col("id").desc_nulls_last()
+    )
+    whole_run = run.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    spread = F.pmod(F.xxhash64("id"), F.lit(SPREAD))
+    runs = (
+        rows.join(F.broadcast(hot.withColumn("hot", F.lit(True))), "hash", "left")
+        .withColumn("spread", F.when(F.col("hot"), spread).otherwise(0))
+        .withColumn("head", F.left("body", F.lit(HEAD)))
+        .repartitionByRange("head", "hash", "spread")
+        .withColumn("place", F.row_number().over(run))
+        .withColumn("run_first", F.first("id").over(whole_run))
+        .withColumn("run_size", F.count(F.lit(1)).over(whole_run))
+        .withColumn("text_sha256", F.sha2("body", 256))
+    )
+    joined = runs.join(F.broadcast(firsts), F.col("text_sha256") == F.col("sha"), "left")
+    cut = F.col("copies").isNotNull()
+    return joined.select(
+        "own",
+        "text",
+        F.when(cut, F.col("first")).otherwise(F.col("run_first")).alias("keep_id"),
+        F.coalesce("copies", "run_size").alias("group_size"),
+        ((F.col("place") == 1) & (~cut | F.col("run_first").eqNullSafe(F.col("first")))).alias("kept"),
+        "text_sha256",
+    )
+
+
 def mark_exact_copies(
-    docs: DataFrame, text: str = "text", doc_id: str = "doc_id", keep: str = "smallest", spread: int = SPREAD
+    docs: DataFrame, text: str = "text", doc_id: str = "doc_id", keep: str = "smallest", least_copies: int = LEAST_COPIES
 ) -> DataFrame:
     """All rows of ``docs`` with what became of them.
 
     Adds ``keep_id`` (identifier of the row that stays of the group of equal texts), ``group_size``,
     ``kept`` and ``text_sha256`` (lowercase hex of the text in UTF-8); input columns of those names
-    are replaced.
+    are replaced, all others stay as they are.
 
     - Texts are equal when they are identical; a null text counts as the empty text.
     - ``keep`` is ``"smallest"`` or ``"largest"``: which identifier stays. Rows with a null
       identifier stay only if their group has no other.
     - Of repeated rows with the same identifier and text exactly one is kept.
     - An empty table gives an empty result.
+
+    Texts with more than ``least_copies`` copies are cut into runs where they would crowd one partition.
     """
-    if keep not in ("smallest", "largest"):
-        raise ValueError(f"keep must be 'smallest' or 'largest', not {keep!r}")
-    columns = [c for c in docs.columns if c.lower() not in ADDED]
-    smallest = keep == "smallest"
-    identifier = F.col(doc_id)
-    run = Window.partitionBy("_head", "_hash", text, "_spread").orderBy(
-        identifier.asc_nulls_last() if smallest else identifier.desc_nulls_last()
-    )
-    whole_run = run.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    runs = (
-        without(docs, ADDED)
-        .withColumn("_absent", F.col(text).isNull())
-        .withColumn(text, F.coalesce(text, F.lit("")))
-        .withColumn("_spread", F.pmod(F.xxhash64(identifier), F.lit(spread)))
-        .withColumn("_head", F.left(text, F.lit(HEAD)))
-        .withColumn("_hash", F.xxhash64(text))
-        .repartitionByRange("_head", "_hash", "_spread")
-        .withColumn("_place", F.row_number().over(run))
-        .withColumn("_run_id", F.first(identifier).over(whole_run))
-        .withColumn("_run_size", F.count(F.lit(1)).over(whole_run))
-        .withColumn("text_sha256", F.sha2(F.col(text), 256))
-    )
-    first = F.struct(F.col("_run_id").isNull().alias("absent"), F.col("_run_id").alias("id"), F.col("_spread").alias("run"))
-    last = F.struct(F.col("_run_id").isNotNull().alias("present"), F.col("_run_id").alias("id"), F.col("_spread").alias("run"))
-    groups = (
-        runs.where("_place = 1")
-        .groupBy("text_sha256")
-        .agg((F.min(first) if smallest else F.max(last)).alias("_winner"), F.sum("_run_size").alias("group_size"))
-    )
-    return runs.join(groups, "text_sha256").select(
-        *[F.when(~F.col("_absent"), F.col(c)).alias(c) if c == text else F.col(f"`{c}`") for c in columns],
-        F.col("_winner.id").alias("keep_id"),
-        F.col("group_size"),
-        ((F.col("_place") == 1) & (F.col("_spread") == F.col("_winner.run"))).alias("kept"),
-        F.col("text_sha256"),
-    )
+    own = [c for c in docs.columns if c.lower() not in ADDED]
+    return _grouped(docs, text, doc_id, keep, least_copies).select(*untucked(own, text), *ADDED)
 
 
-def drop_exact_copies(docs: DataFrame, **options) -> DataFrame:
-    """The rows of ``docs`` that :func:`mark_exact_copies` keeps, with their own columns."""
-    own = [F.col(f"`{c}`") for c in docs.columns if c.lower() not in ADDED]
-    return mark_exact_copies(docs, **options).where("kept").select(*own)
+def drop_exact_copies(
+    docs: DataFrame, text: str = "text", doc_id: str = "doc_id", keep: str = "smallest", least_copies: int = LEAST_COPIES
+) -> DataFrame:
+    """The rows of ``docs`` that :func:`mark_exact_copies` keeps, with all their columns."""
+    return _grouped(docs, text, doc_id, keep, least_copies).where("kept").select(*untucked(docs.columns, text))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,6 +43,21 @@ def without(frame: DataFrame, names: Iterable[str]) -> DataFrame:
     return frame.select(*[F.col(f"`{c}`") for c in frame.columns if c.lower() not in taken])
 
 
+def tucked(frame: DataFrame, text: str, doc_id: str, **more: str) -> DataFrame:
+    """``frame`` with its columns out of the way of those that an operator adds.
+
+    Has ``own``, a struct of all columns but ``text``; ``text``; ``id``, the column ``doc_id``; and the columns that ``more`` names.
+    """
+    own = F.struct(*[F.col(f"`{c}`") for c in frame.columns if c != text])
+    named = [F.col(f"`{c}`").alias(name) for name, c in {"text": text, "id": doc_id, **more}.items()]
+    return frame.select(own.alias("own"), *named)
+
+
+def untucked(columns: Sequence[str], text: str) -> list[Column]:
+    """The ``columns`` of a frame that :func:`tucked` packed, under their own names."""
+    return [F.col("text").alias(c) if c == text else F.col("own").getField(c).alias(c) for c in columns]
+
+
 def word_count(text: Column) -> Column:
     """The number of words in ``text``; 0 for null."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")

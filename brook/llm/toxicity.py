@@ -18,8 +18,8 @@ from dataclasses import dataclass, field
 
 import ahocorasick
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brook.llm.frames import freeze, without
@@ -166,14 +166,16 @@ def fit_lexicon(
         "labelled",
     )
 
-    def words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, len(batch), 500):
-                part, counts = batch.iloc[at : at + 500], (Counter(), Counter())
-                for text, toxic in zip(part["text"], part["toxic"], strict=True):
-                    counts[bool(toxic)].update(set(fold(text).split()))
+                counts = Counter(), Counter()
+                for text, toxic in zip(batch["text"].slice(at, 500), batch["toxic"].slice(at, 500), strict=True):
+                    counts[toxic.as_py()].update(set(fold(text.as_py()).split()))
                 held = list(counts[0].keys() | counts[1].keys())
-                yield pd.DataFrame({"word": held, "a": [counts[1][w] for w in held], "b": [counts[0][w] for w in held]})
+                yield pa.RecordBatch.from_pydict({"word": held, "a": [counts[1][w] for w in held], "b": [counts[0][w] for w in held]}, words_schema)
+
+    words_schema = pa.schema([("word", pa.string()), ("a", pa.int64()), ("b", pa.int64())])
 
     counts = {row["toxic"]: row["count"] for row in rows.groupBy("toxic").count().collect()}
     toxic, harmless = counts.get(True, 0), counts.get(False, 0)
@@ -183,7 +185,7 @@ def fit_lexicon(
     odds = ((F.col("a") + 0.5) / (toxic - F.col("a") + 0.5)) / ((F.col("b") + 0.5) / (harmless - F.col("b") + 0.5))
     terms = (
         rows.select("text", "toxic")
-        .mapInPandas(words, "word string, a long, b long")
+        .mapInArrow(words, "word string, a long, b long")
         .groupBy("word")
         .agg(F.sum("a").alias("a"), F.sum("b").alias("b"))
         .where(F.col("a") >= least_documents)
@@ -193,41 +195,35 @@ def fit_lexicon(
     )
     lexicon = Lexicon({row["word"]: row["weight"] for row in terms}, exceptions)
 
-    def features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pd.DataFrame([(*lexicon.features(t), float(y)) for t, y in zip(batch["text"], batch["toxic"], strict=True)], columns=list("abcy"))
+            found = [(*lexicon.features(t.as_py()), float(y.as_py())) for t, y in zip(batch["text"], batch["toxic"], strict=True)]
+            yield pa.RecordBatch.from_pydict(dict(zip("abcy", np.array(found).reshape(-1, 4).T, strict=True)))
 
-    seen = rows.select("text", "toxic").mapInPandas(features, "a double, b double, c double, y double").toPandas()
+    seen = rows.select("text", "toxic").mapInArrow(features, "a double, b double, c double, y double").toPandas()
     seen = seen.sort_values(list("abcy")).to_numpy()
     lexicon.model = _fit_logistic(seen[:, :3], seen[:, 3])
     return lexicon
 
 
+def _score(lexicon: Lexicon, text: Column) -> Column:
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        # One text at a time: a batch of long ones as Python strings would take several times its size.
+        return pa.array([lexicon.score(t.as_py() or "") for t in texts], pa.float64())
+
+    return score(text)
+
+
 def score_toxicity(docs: DataFrame, lexicon: Lexicon, text: str = "text") -> DataFrame:
     """``docs`` with ``score`` (0 to 1) and ``predicted`` (1 from a score of 0.5 on).
 
     Whole texts are read; a null text scores as an empty one. Input columns of those names are replaced.
     """
-
-    @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: lexicon.score(t or "")).astype(float)
-
-    scored = without(docs, ADDED).withColumn("score", score(text))
+    scored = without(docs, ADDED).withColumn("score", _score(lexicon, F.col(text)))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
 def drop_toxic(docs: DataFrame, lexicon: Lexicon, text: str = "text") -> DataFrame:
     """The rows of ``docs`` that score below 0.5, with their own columns."""
-    own = [F.col(f"`{c}`") for c in docs.columns]
-    return docs.select(*own, F.struct(F.col(text).alias("text")).alias("_scored")).where(
-        _score_column(lexicon)("_scored.text") < 0.5
-    ).select(*own)
-
-
-def _score_column(lexicon: Lexicon):
-    @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: lexicon.score(t or "")).astype(float)
-
-    return score
+    return docs.where(_score(lexicon, F.col(text)) < 0.5)
