@@ -25,6 +25,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
+from brook.llm.frames import tidy
+
 #: Words whose ids a worker remembers at most; others are looked up anew in each batch.
 WORDS_KEPT = 300_000
 BATCH_ROWS = 500
@@ -204,4 +206,4 @@ def pack_documents(
 
     kind = docs.schema[doc_id].dataType.simpleString()
     schema = f"doc_id {kind}, start long, length long, token_ids binary, doc_tokens long, sequence_id long, offset long"
-    return docs.select(doc_id, text).mapInArrow(pack, schema)
+    return docs.select(doc_id, text).mapInArrow(tidy(pack), schema)

@@ -34,7 +34,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brook.llm.components import connected_components
-from brook.llm.frames import freeze, small_batches
+from brook.llm.frames import freeze, small_batches, tidy
 from brook.llm.words import shingle_sets, word_hashes
 
 #: Cells in which words and n-grams are counted; a power of two.
@@ -86,9 +86,9 @@ def _commonness(docs: DataFrame, text: str, size: int, cells: int) -> tuple[np.n
 
     parts = (
         docs.select(text)
-        .mapInArrow(count, "piece long, counts binary")
+        .mapInArrow(tidy(count), "piece long, counts binary")
         .repartition(-(-cells // PIECE), "piece")
-        .mapInArrow(merge, "piece long, steps binary")
+        .mapInArrow(tidy(merge), "piece long, steps binary")
         .collect()
     )
     out = np.zeros(2 * cells, dtype=np.uint8)
@@ -135,7 +135,7 @@ def _described(docs: DataFrame, text: str, doc_id: str, size: int, least: tuple[
 
     kind = docs.schema[doc_id].dataType.simpleString()
     schema = f"doc_id {kind}, text_hash long, n int, digest binary, prefix array<long>, p0 long, p1 long, p2 long, p3 long, spread float"
-    return docs.select(doc_id, text, F.xxhash64(text)).mapInArrow(describe, schema)
+    return docs.select(doc_id, text, F.xxhash64(text)).mapInArrow(tidy(describe), schema)
 
 
 def _can_reach(a: str, b: str, least: tuple[int, int]) -> Column:
@@ -169,7 +169,7 @@ def _linked(pairs: DataFrame, classes: DataFrame, docs: DataFrame, text: str, do
 
     placed = docs.select(F.pmod(F.xxhash64(doc_id), F.lit(FILTER_BITS)).alias("place"), text)
     members = freeze(
-        placed.mapInArrow(sets, "digest binary, members array<long>").join(needed, "digest").dropDuplicates(["class"]).select("class", "members"),
+        placed.mapInArrow(tidy(sets), "digest binary, members array<long>").join(needed, "digest").dropDuplicates(["class"]).select("class", "members"),
         "sets",
     )
     shared = F.size(F.array_intersect("x.members", "y.members"))
@@ -241,7 +241,7 @@ def _count_links(grouped: DataFrame, sets: DataFrame, least: tuple[int, int]) ->
             yield counted()
 
     key = ("group", "low", "high")
-    found = cells.repartition(*key).sortWithinPartitions(*key).mapInArrow(count, "class long, others long")
+    found = cells.repartition(*key).sortWithinPartitions(*key).mapInArrow(tidy(count), "class long, others long")
     return found.groupBy("class").agg(F.sum("others").alias("others"))
 
 

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from brook.llm.frames import freeze, without
+from brook.llm.frames import freeze, release_memory, tidy, without
 
 ADDED = ("score", "predicted")
 
@@ -185,7 +185,7 @@ def fit_lexicon(
     odds = ((F.col("a") + 0.5) / (toxic - F.col("a") + 0.5)) / ((F.col("b") + 0.5) / (harmless - F.col("b") + 0.5))
     terms = (
         rows.select("text", "toxic")
-        .mapInArrow(words, "word string, a long, b long")
+        .mapInArrow(tidy(words), "word string, a long, b long")
         .groupBy("word")
         .agg(F.sum("a").alias("a"), F.sum("b").alias("b"))
         .where(F.col("a") >= least_documents)
@@ -200,7 +200,7 @@ def fit_lexicon(
             found = [(*lexicon.features(t.as_py()), float(y.as_py())) for t, y in zip(batch["text"], batch["toxic"], strict=True)]
             yield pa.RecordBatch.from_pydict(dict(zip("abcy", np.array(found).reshape(-1, 4).T, strict=True)))
 
-    seen = rows.select("text", "toxic").mapInArrow(features, "a double, b double, c double, y double").toPandas()
+    seen = rows.select("text", "toxic").mapInArrow(tidy(features), "a double, b double, c double, y double").toPandas()
     seen = seen.sort_values(list("abcy")).to_numpy()
     lexicon.model = _fit_logistic(seen[:, :3], seen[:, 3])
     return lexicon
@@ -210,7 +210,9 @@ def _score(lexicon: Lexicon, text: Column) -> Column:
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
         # One text at a time: a batch of long ones as Python strings would take several times its size.
-        return pa.array([lexicon.score(t.as_py() or "") for t in texts], pa.float64())
+        scores = pa.array([lexicon.score(t.as_py() or "") for t in texts], pa.float64())
+        release_memory()
+        return scores
 
     return score(text)
 
