@@ -12,7 +12,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brook.llm import archive, exact_copies, language_model, mixing, neighbours, packing, secret_scan, similar_texts, toxicity
+from brook.llm import archive, byte_pairs, exact_copies, language_model, mixing, neighbours, packing, secret_scan, similar_texts, toxicity
 from brook.session import run_folder
 
 
@@ -87,6 +87,18 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids")
 
 
+def byte_pair_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The number and a digest of each document's byte-pair ids, and a digest of the text that they give back."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    encoded = _table(spark, tables_dir, "documents").select("doc_id", byte_pairs.token_ids(F.col("text"), ranks).alias("ids"))
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
+        F.sha2(byte_pairs.text_bytes(F.col("ids"), ranks), 256).alias("decoded_sha256"),
+    )
+
+
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five vectors nearest to every fiftieth one."""
     return neighbours.nearest_neighbours(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0)
