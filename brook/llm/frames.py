@@ -5,6 +5,7 @@ from __future__ import annotations
 import ctypes
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -60,6 +61,16 @@ def tidy(work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -
     return run
 
 
+def as_matrix(column: pa.Array, width: int) -> np.ndarray:
+    """Arrays of numbers as the rows of a matrix; short ones end in zeros."""
+    out = np.zeros((len(column), width))
+    lengths = column.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
+    rows = np.repeat(np.arange(len(column)), lengths)
+    places = np.arange(len(rows)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    out[rows, places] = column.flatten().to_numpy(zero_copy_only=False)
+    return out
+
+
 def without(frame: DataFrame, names: Iterable[str]) -> DataFrame:
     """``frame`` without the columns that an operator is about to add, whatever their case."""
     taken = {name.lower() for name in names}

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from brook.llm.frames import freeze
+from brook.llm.frames import as_matrix, freeze
 
 #: Rows that the number of probes is measured on at most, and the share of true neighbours to be found there.
 SAMPLE_ROWS = 4000
@@ -45,15 +45,6 @@ def nearest_axes(x: np.ndarray, signs: np.ndarray, count: int) -> np.ndarray:
     return np.argsort(-turned, axis=1, kind="stable")[:, :count]
 
 
-def _matrix(column: pa.Array, width: int) -> np.ndarray:
-    out = np.zeros((len(column), width))
-    lengths = column.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
-    rows = np.repeat(np.arange(len(column)), lengths)
-    places = np.arange(len(rows)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    out[rows, places] = column.flatten().to_numpy(zero_copy_only=False)
-    return out
-
-
 def _probes(sample: np.ndarray, signs: np.ndarray, k: int) -> int:
     """How many buckets a query looks into in each table to find ``RECALL`` of its ``k`` nearest."""
     axes = 2 * sample.shape[1]
@@ -104,13 +95,13 @@ def nearest_neighbours(
     signs = np.random.default_rng(seed).choice([-1.0, 1.0], size=(tables, 3, width))
     chosen = F.pmod(F.xxhash64(F.lit(seed), "id"), F.lit(1 << 30)) < int(min(1.0, SAMPLE_ROWS / count) * (1 << 30))
     sample = rows.where(chosen).select("vector").toArrow()["vector"].combine_chunks()
-    probes = _probes(_matrix(sample, width), signs, k)
+    probes = _probes(as_matrix(sample, width), signs, k)
     parts = -(-count // PART_ROWS)
 
     def hashed(frame: DataFrame, signs: np.ndarray, probes: int) -> DataFrame:
         def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                x = _matrix(batch.column(1), width)
+                x = as_matrix(batch.column(1), width)
                 for table, own in enumerate(signs):
                     axes = nearest_axes(x, own, probes)
                     for near in range(probes):
@@ -122,7 +113,7 @@ def nearest_neighbours(
     def search(asked: pa.Table, held: pa.Table) -> pa.Table:
         out: dict[str, list] = {"query_id": [], "vec_id": [], "score": []}
         if len(asked) and len(held):
-            q, x = (_matrix(t["vector"].combine_chunks(), width) for t in (asked, held))
+            q, x = (as_matrix(t["vector"].combine_chunks(), width) for t in (asked, held))
             q_ids, x_ids = (t["id"].to_numpy() for t in (asked, held))
             q_norms, x_norms = np.linalg.norm(q, axis=1), np.linalg.norm(x, axis=1)
             for i in range(len(q)):
