@@ -14,8 +14,10 @@ its own; words where that happens are encoded once more, one pair at a time.
 from __future__ import annotations
 
 import base64
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -87,6 +89,14 @@ class RankQueue:
         return rank, positions[np.diff(positions, prepend=-1) > 0]
 
 
+class _Numbers(dict):
+    """Numbers words as they are looked up."""
+
+    def __missing__(self, word: str) -> int:
+        self[word] = number = len(self)
+        return number
+
+
 class BytePairs:
     """Encodes and decodes with the ranks of a vocabulary: ``ranks`` has the rank of each token's bytes, which is also its id."""
 
@@ -107,8 +117,9 @@ class BytePairs:
         #: Pairs of ids, as one number each, and the ranks of what they join to; a last pair that no symbols make.
         self.pairs = np.array([*sorted(joined), np.iinfo(np.int64).max])
         self.joined = np.array([*(joined[pair] for pair in sorted(joined)), -1])
-        #: The ids of words, as bytes.
-        self.known: dict[str, bytes] = {}
+        #: Numbers of the words met so far, and where the ids of each number stand in ``ids``.
+        self.known = _Numbers()
+        self.ids, self.starts, self.sizes = (np.empty(0, np.int64) for _ in range(3))
 
     @classmethod
     def from_file(cls, path: str, pattern: str = PATTERN) -> BytePairs:
@@ -122,8 +133,8 @@ class BytePairs:
         at = np.searchsorted(self.pairs, pairs)
         return np.where(self.pairs[at] == pairs, self.joined[at], -1)
 
-    def merge(self, words: list[bytes], singly: bool = False) -> list[bytes]:
-        """The ids of each word, as the bytes of 32-bit integers. With ``singly`` a word's pairs are joined one at a time."""
+    def merge(self, words: list[bytes], singly: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids, and for each word where its own start among them and how many they are. With ``singly`` a word's pairs are joined one at a time."""
         sizes = np.array([len(word) for word in words], dtype=np.int64)
         ends = np.cumsum(sizes)
         n = int(ends[-1]) if words else 0
@@ -168,49 +179,53 @@ class BytePairs:
                 if not singly and new.min() < rank:
                     again.append(changed[new < rank])
         kept = np.flatnonzero(alive)
-        packed, cuts = ids[kept].astype(np.int32).tobytes(), (4 * np.searchsorted(kept, np.append(0, ends))).tolist()
-        out = [packed[a:b] for a, b in zip(cuts, cuts[1:])]
-        places = np.unique(np.searchsorted(ends, np.concatenate([np.empty(0, np.int64), *again]), side="right")).tolist()
-        if places:
-            for place, found in zip(places, self.merge([words[i] for i in places], singly=True), strict=True):
-                out[place] = found
-        return out
-
-    def _words(self, text: str, met: dict[str, str]) -> list[str]:
-        """The words of ``text``, each of them the same object as in ``met``.
-
-        Long texts are cut before spaces that follow something else, where no word reaches across.
-        """
-        out, start = [], 0
-        while start < len(text) or not start:
+        ids, cuts = ids[kept], np.searchsorted(kept, np.append(0, ends))
+        starts, sizes = cuts[:-1], np.diff(cuts)
+        places = np.unique(np.searchsorted(ends, np.concatenate([np.empty(0, np.int64), *again]), side="right"))
+        if len(places):
+            more, more_starts, sizes[places] = self.merge([words[i] for i in places.tolist()], singly=True)
+            starts[places] = more_starts + len(ids)
+            ids = np.concatenate([ids, more])
+        return ids, starts, sizes
+
+    def _words(self, text: str) -> np.ndarray:
+        """The numbers of the words of ``text``. Long texts are cut before spaces that follow something else, where no word reaches across."""
+        out, start = array("i"), 0
+        while start < len(text):
             cut = text.find(" ", start + CUT)
             while cut > 0 and text[cut - 1].isspace():
                 cut = text.find(" ", cut + 1)
             end = cut if cut > 0 else len(text)
-            words = self.pattern.findall(text[start:end] if start or end < len(text) else text)
-            out += map(met.setdefault, words, words)
-            start = max(end, 1)
-        return out
+            out.extend(map(self.known.__getitem__, self.pattern.findall(text[start:end])))
+            start = end
+        return np.frombuffer(out, np.int32)
 
     def encode(self, texts: Iterable[str]) -> Iterator[np.ndarray]:
         """The ids of each text, as 32-bit integers."""
-        held, size, met = [], 0, {}
+        held, size = [], 0
         for text in texts:
-            held.append(self._words(text, met))
+            held.append(self._words(text))
             size += len(text)
             if size >= LOT:
-                yield from self._ids(held, met)
-                held, size, met = [], 0, {}
-        yield from self._ids(held, met)
-
-    def _ids(self, texts: list[list[str]], met: dict[str, str]) -> Iterator[np.ndarray]:
-        new = list(met.keys() - self.known.keys())
-        self.known.update(zip(new, self.merge([word.encode() for word in new]), strict=True))
+                yield from self._ids(held)
+                held, size = [], 0
+        yield from self._ids(held)
+
+    def _ids(self, texts: list[np.ndarray]) -> Iterator[np.ndarray]:
+        new = [word.encode() for word in islice(self.known, len(self.starts), None)]
+        ids, starts, sizes = self.merge(new)
+        ids, starts = np.concatenate([self.ids, ids]), np.concatenate([self.starts, starts + len(self.ids)])
+        sizes = np.concatenate([self.sizes, sizes])
         for words in texts:
-            yield np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.int32)
-        if len(self.known) > WORDS_KEPT:
-            for word in new:
-                del self.known[word]
+            lengths = sizes[words]
+            ends = np.cumsum(lengths)
+            places = np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts[words] - ends + lengths, lengths)
+            yield ids[places].astype(np.int32)
+        if len(self.known) <= WORDS_KEPT:
+            self.ids, self.starts, self.sizes = ids, starts, sizes
+        else:
+            while len(self.known) > len(self.starts):
+                self.known.popitem()
 
     def decode(self, ids: Iterable[int]) -> bytes:
         """The bytes that ``ids`` stand for; an id without a token is an error."""

@@ -43,13 +43,14 @@ def test_ids_are_those_of_the_library(known, monkeypatch):
     monkeypatch.setattr(byte_pairs, "CUT", 7)
     monkeypatch.setattr(byte_pairs, "LOT", 1000)
     monkeypatch.setattr(byte_pairs, "WORDS_KEPT", 10)
-    pairs.known.clear()
+    pairs = byte_pairs.BytePairs(pairs.ranks)
     assert [ids.tolist() for ids in pairs.encode(texts)] == expected
     words = [text.encode() for text in texts if text]
     uncut = tiktoken.Encoding("uncut", pat_str=r"[\s\S]+", mergeable_ranks=pairs.ranks, special_tokens={})
     expected = [uncut.encode_ordinary(word.decode()) for word in words]
-    assert [np.frombuffer(ids, np.int32).tolist() for ids in pairs.merge(words)] == expected
-    assert [np.frombuffer(ids, np.int32).tolist() for ids in pairs.merge(words[:200], singly=True)] == expected[:200]
+    for singly, some in ((False, words), (True, words[:200])):
+        ids, starts, sizes = pairs.merge(some, singly)
+        assert [ids[a : a + n].tolist() for a, n in zip(starts, sizes)] == expected[: len(some)]
 
 
 def test_pairs_of_lower_rank_than_their_symbols_go_first():
