@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from brook.llm.frames import freeze, without, word_count
+from brook.llm.frames import freeze, tucked, untucked, word_count
 
 ADDED = ("size", "source_size", "target", "taken", "draws")
 
@@ -109,30 +109,32 @@ def plan_mix(
     The result depends on ``seed`` and the rows only, not on how they are partitioned. Documents
     without words take no part. One row per source passes through the driver.
     """
-    order = F.xxhash64(F.lit(seed), F.col(doc_id))
+    # Both parts of a source's key are never null, so that one shuffle serves the join and the window below.
+    key = ["name", "absent", "slot"]
+    order = F.xxhash64(F.lit(seed), F.col("id"))
     sized = (
-        without(docs, ADDED)
-        .withColumn("size", word_count(F.col(text)))
-        .withColumn("_order", order)
-        .withColumn("_text_hash", F.xxhash64(text))
-        .withColumn("_slot", F.pmod(order, F.lit(SLOTS)))
+        tucked(docs, text, doc_id, source=source)
+        .withColumn("size", word_count(F.col("text")))
+        .withColumn("order", order)
+        .withColumn("text_hash", F.xxhash64("text"))
+        .withColumn("name", F.coalesce(F.col("source").cast("string"), F.lit("")))
+        .withColumn("absent", F.col("source").isNull())
+        .withColumn("slot", F.pmod("order", F.lit(SLOTS)))
     )
-    slots = freeze(sized.groupBy(F.col(source).alias("_source"), "_slot").agg(F.sum("size").alias("_slot_size")), "mix")
-    totals = slots.groupBy("_source").agg(F.sum("_slot_size")).orderBy(F.col("_source").asc_nulls_last()).collect()
-    sizes = [row[1] for row in totals]
+    slots = freeze(sized.groupBy(*key).agg(F.sum("size").alias("slot_size")), "mix")
+    totals = slots.groupBy("absent", "name").agg(F.sum("slot_size")).orderBy("absent", "name").collect()
+    sizes = [row[2] for row in totals]
     targets = mix_targets(sizes, [weights[i % len(weights)] for i in range(len(sizes))], max_repeats)
     quotas = [round(t) for t in targets]
     shards = max(LEAST_SHARDS, -(-sum(quotas) // shard_words))
     block_words = max(1, min(block_words, sum(quotas) // (shards * LEAST_BLOCKS)))
     blocks = tuple(-(-q // block_words) for q in quotas)
     sources = docs.sparkSession.createDataFrame(
-        [(row[0], i, size, target, quota) for i, (row, size, target, quota) in enumerate(zip(totals, sizes, targets, quotas, strict=True))],
-        "_name string, _index int, source_size long, target double, _quota long",
-    )
-    before = Window.partitionBy("_source").orderBy("_slot").rowsBetween(Window.unboundedPreceding, -1)
-    starts = slots.withColumn("_slot_start", F.coalesce(F.sum("_slot_size").over(before), F.lit(0))).join(
-        sources, F.col("_source").eqNullSafe(F.col("_name"))
+        [(*row[:2], i, size, target, quota) for i, (row, size, target, quota) in enumerate(zip(totals, sizes, targets, quotas, strict=True))],
+        "absent boolean, name string, index int, source_size long, target double, quota long",
     )
+    before = Window.partitionBy("name", "absent").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
+    starts = slots.withColumn("slot_start", F.coalesce(F.sum("slot_size").over(before), F.lit(0))).join(sources, ["name", "absent"])
 
     @F.pandas_udf("array<int>")
     def shards_of(index: pd.Series, numbers: pd.Series) -> pd.Series:
@@ -147,39 +149,31 @@ def plan_mix(
             found[mine] = np.searchsorted(ends[:, i], place, side="right")
         return pd.Series(np.split(found, counts.cumsum()[:-1]) if len(counts) else [], dtype=object)
 
-    earlier = (
-        Window.partitionBy("_source", "_slot")
-        .orderBy("_order", F.col(doc_id), "size", "_text_hash")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    placed = (
-        sized.withColumnRenamed("_slot", "_own_slot")
-        .join(starts, F.col(source).eqNullSafe(F.col("_source")) & (F.col("_own_slot") == F.col("_slot")))
-        .withColumn("_start", F.col("_slot_start") + F.coalesce(F.sum("size").over(earlier), F.lit(0)))
-    )
+    earlier = Window.partitionBy(*key).orderBy("order", "id", "size", "text_hash").rowsBetween(Window.unboundedPreceding, -1)
+    placed = sized.join(starts, key).withColumn("start", F.col("slot_start") + F.coalesce(F.sum("size").over(earlier), F.lit(0)))
     copies = F.filter(
         F.transform(
             F.sequence(F.lit(0), F.lit(max_repeats - 1)),
             lambda copy: F.struct(
                 copy.alias("copy"),
-                F.least(F.col("size"), F.col("_quota") - copy * F.col("source_size") - F.col("_start")).alias("words"),
-                F.floor((copy * F.col("source_size") + F.col("_start")) / block_words).alias("block"),
+                F.least(F.col("size"), F.col("quota") - copy * F.col("source_size") - F.col("start")).alias("words"),
+                F.floor((copy * F.col("source_size") + F.col("start")) / block_words).alias("block"),
             ),
         ),
         lambda c: c["words"] > 0,
     )
     return (
-        placed.withColumn("_copies", copies)
-        .withColumn("_shards", shards_of("_index", F.col("_copies.block")))
+        placed.withColumn("copies", copies)
+        .withColumn("shards", shards_of("index", F.col("copies.block")))
         .select(
-            *[F.col(f"`{c}`") for c in docs.columns if c.lower() not in ADDED],
+            *untucked([c for c in docs.columns if c.lower() not in ADDED], text),
             "size",
             "source_size",
             "target",
-            F.aggregate("_copies", F.lit(0).cast("long"), lambda sum_, c: sum_ + c["words"]).alias("taken"),
+            F.aggregate("copies", F.lit(0).cast("long"), lambda sum_, c: sum_ + c["words"]).alias("taken"),
             F.zip_with(
-                "_copies",
-                "_shards",
+                "copies",
+                "shards",
                 lambda c, shard: F.struct(c["copy"].alias("copy"), c["words"].alias("words"), shard.alias("shard")),
             ).alias("draws"),
         )
