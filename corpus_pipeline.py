@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from brook.llm.exact_copies import drop_exact_copies
-from brook.llm.frames import freeze
+from brook.llm.frames import freeze, tucked, untucked
 from brook.llm.jobs import fitted_lexicon, word_tokenizer
 from brook.llm.mixing import in_mixed_order, mixed_documents, plan_mix
 from brook.llm.packing import pack_documents
@@ -34,7 +34,9 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 def mixed_by_source(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Whole documents as often as the mix of their sources takes them, in random order."""
-    return in_mixed_order(mixed_documents(plan_mix(docs), whole=True)).select(*docs.columns)
+    rows = tucked(docs, "text", "doc_id", source="source")
+    mixed = mixed_documents(plan_mix(rows, doc_id="id"), doc_id="id", whole=True)
+    return in_mixed_order(mixed).select(*untucked(docs.columns, "text"))
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
