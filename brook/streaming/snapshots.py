@@ -58,6 +58,11 @@ def read_snapshots(spark: SparkSession, path: str, schema: StructType) -> DataFr
     return spark.read.schema(schema).parquet(path)
 
 
+def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The rows that :func:`write_batch` wrote under ``path`` for all micro-batches, without their batch number."""
+    return spark.read.schema(schema).parquet(path).drop("batch_id")
+
+
 def latest_totals(snapshots: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
     """For each key, the values of the last batch that changed it (null keys are a group too)."""
     latest = snapshots.groupBy(*keys).agg(
