@@ -7,7 +7,7 @@ jobs read them as base-10 integers instead.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from brook.functions.text import strict_integer
@@ -116,6 +116,25 @@ def roster_age_threshold_bands_numeric(spark: SparkSession, tables_dir: str) ->
     return threshold_bands(ages, "age", "name", TAIL, label="age")
 
 
+def roster_age_band_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``file_name, band, students, share``: how the students of each file spread over the numeric age bands.
+
+    Students are rows with a name. ``band`` is null for ages that are no integer or in no band, and for all if
+    there is no threshold; ``share`` is of the file's students.
+    """
+    bands = roster_age_threshold_bands_numeric(spark, tables_dir).first()
+    students = roster_parse_permissive(spark, tables_dir).where(F.col("name").isNotNull())
+    band = F.lit(None).cast("string")
+    if bands["threshold"] is not None:
+        half, age = int(bands["threshold"] / 2), strict_integer("age")
+        band = (
+            F.when((age > 0) & (age <= half), bands["low"]).when((age > half) & (age <= 2 * half), bands["mid"]).when(age > 2 * half, bands["high"])
+        )
+    counts = students.groupBy("file_name", band.alias("band")).agg(F.count(F.lit(1)).alias("students"))
+    # At most four rows for each file.
+    return counts.withColumn("share", F.col("students") / F.sum("students").over(Window.partitionBy("file_name")))
+
+
 def roster_threshold_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``tail, threshold, low, mid, high`` for the tails 1%, 5%, 12.5%, 25% and 50%."""
     return threshold_sweep(_ages(spark, tables_dir), "age", "name", SWEEP_TAILS, label="age")
@@ -230,3 +249,16 @@ FROM (
 WHERE age IS NOT NULL
 GROUP BY age
 """
+
+ROSTER_AGE_BAND_REPORT_SQL = f"""
+SELECT file_name, band, count(*)::BIGINT AS students, count(*)::DOUBLE / sum(count(*)) OVER (PARTITION BY file_name) AS share
+FROM (
+    SELECT file_name, CASE WHEN age > 0 AND age <= half THEN low WHEN age > half AND age <= 2 * half THEN mid WHEN age > 2 * half THEN high END AS band
+    FROM (
+        SELECT file_name, name, CASE WHEN regexp_full_match(age, '[+-]?[0-9]+') THEN TRY_CAST(age AS BIGINT) END AS age
+        FROM ({ROSTER_PARSE_PERMISSIVE_SQL})
+    ), (SELECT threshold // 2 AS half, low, mid, high FROM ({ROSTER_AGE_THRESHOLD_BANDS_NUMERIC_SQL}))
+    WHERE name IS NOT NULL
+)
+GROUP BY file_name, band
+"""

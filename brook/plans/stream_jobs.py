@@ -355,7 +355,7 @@ FROM topic_messages GROUP BY ALL
 """
 
 
-def _windows_sql(source: str, time_us: str, keys: str, size_s: int, slide_s: int) -> str:
+def windows_sql(source: str, time_us: str, keys: str, size_s: int, slide_s: int) -> str:
     """Counts per window of ``size_s`` seconds sliding by ``slide_s``, over ``source``."""
     steps = ", ".join(f"({k})" for k in range(size_s // slide_s))
     return f"""
@@ -369,11 +369,15 @@ def _windows_sql(source: str, time_us: str, keys: str, size_s: int, slide_s: int
     """
 
 
-_LINE_WORDS_SQL = f"SELECT arrived_at, unnest({_WHITESPACE_KEEP}) AS word FROM stream_lines"
+# Words of a table's lines, with the columns to be filled in: without empty tokens, and with them.
+LINE_WORDS_SQL = f"SELECT {{columns}}, unnest({_NONEMPTY}) AS word FROM {{table}}"
+LINE_WORDS_KEPT_SQL = f"SELECT {{columns}}, unnest({_WHITESPACE_KEEP}) AS word FROM {{table}}"
 
-SLIDING_WORD_COUNT_SQL = _windows_sql(_LINE_WORDS_SQL, "epoch_us(arrived_at)", "word", 2, 1)
-TUMBLING_WORD_COUNT_SQL = _windows_sql(_LINE_WORDS_SQL, "epoch_us(arrived_at)", "word", 2, 2)
-SLIDING_WORD_COUNT_HOURLY_SQL = _windows_sql(_LINE_WORDS_SQL, "epoch_us(arrived_at)", "word", 7200, 3600)
+_LINE_WORDS_SQL = LINE_WORDS_KEPT_SQL.format(columns="arrived_at", table="stream_lines")
+
+SLIDING_WORD_COUNT_SQL = windows_sql(_LINE_WORDS_SQL, "epoch_us(arrived_at)", "word", 2, 1)
+TUMBLING_WORD_COUNT_SQL = windows_sql(_LINE_WORDS_SQL, "epoch_us(arrived_at)", "word", 2, 2)
+SLIDING_WORD_COUNT_HOURLY_SQL = windows_sql(_LINE_WORDS_SQL, "epoch_us(arrived_at)", "word", 7200, 3600)
 
 SLIDING_WORD_COUNT_LINES_SQL = f"""
 SELECT window_start, word, 'WordWithCount{{word=''' || word || ''', count=' || cnt || '}}' AS line
@@ -392,13 +396,13 @@ FROM (SELECT seq, (unnest(generate_series(0, len(t) - 1)))::INT AS pos, unnest(t
 
 EVENTS_RUNNING_COUNT_BY_TYPE_SQL = "SELECT event_type, count(*)::BIGINT AS cnt FROM events GROUP BY event_type"
 
-EVENTS_SLIDING_COUNT_BY_TYPE_SQL = _windows_sql("SELECT ts, event_type FROM events", "epoch_us(ts)", "event_type", 2, 1)
+EVENTS_SLIDING_COUNT_BY_TYPE_SQL = windows_sql("SELECT ts, event_type FROM events", "epoch_us(ts)", "event_type", 2, 1)
 
-MESSAGE_SLIDING_COUNT_BY_KEY_SQL = _windows_sql(
+MESSAGE_SLIDING_COUNT_BY_KEY_SQL = windows_sql(
     f'SELECT "timestamp", {_decoded_sql("key")} AS key FROM topic_messages', 'epoch_us("timestamp")', "key", 2, 1
 )
 
-MESSAGE_SLIDING_WORD_COUNT_SQL = _windows_sql(
+MESSAGE_SLIDING_WORD_COUNT_SQL = windows_sql(
     f"""SELECT "timestamp", unnest({_WHITESPACE_KEEP}) AS word
         FROM (SELECT "timestamp", {_decoded_sql('value')} AS value FROM topic_messages WHERE topic = 'chat-lines')""",
     'epoch_us("timestamp")',

@@ -83,6 +83,26 @@ def upload_orphan_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return per_owner.join(users, per_owner["user_id"].eqNullSafe(users["user_id"]), "left_anti")
 
 
+def user_quota_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``user_id, username, files, used_bytes, quota_bytes, used_share, over_quota`` for every account.
+
+    Only files that aren't deleted count. They are summed per owner before the join, so an owner of very many files is one row there.
+    """
+    live = read_table(spark, tables_dir, "upload_files").where(~F.col("deleted")).select("user_id", "size_bytes")
+    used = keyed_sum(live, ["user_id"], F.col("size_bytes"), count_name="files", sum_name="used_bytes")
+    users = read_table(spark, tables_dir, "upload_users").select("user_id", "username", "quota_bytes")
+    used_bytes = F.coalesce("used_bytes", F.lit(0))
+    return users.join(used, "user_id", "left").select(
+        "user_id",
+        "username",
+        F.coalesce("files", F.lit(0)).alias("files"),
+        used_bytes.alias("used_bytes"),
+        "quota_bytes",
+        F.try_divide(used_bytes.cast("double"), F.col("quota_bytes")).alias("used_share"),
+        (used_bytes > F.col("quota_bytes")).alias("over_quota"),
+    )
+
+
 def _features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "feature_rows")
 
@@ -266,3 +286,10 @@ FROM upload_files AS f
 WHERE NOT EXISTS (SELECT 1 FROM upload_users AS u WHERE u.user_id IS NOT DISTINCT FROM f.user_id)
 GROUP BY user_id
 """
+
+USER_QUOTA_REPORT_SQL = """
+SELECT u.user_id, username, count(f.file_id)::BIGINT AS files, coalesce(sum(size_bytes), 0)::BIGINT AS used_bytes, quota_bytes,
+       coalesce(sum(size_bytes), 0)::DOUBLE / nullif(quota_bytes, 0) AS used_share, coalesce(sum(size_bytes), 0) > quota_bytes AS over_quota
+FROM upload_users AS u LEFT JOIN upload_files AS f ON f.user_id = u.user_id AND NOT f.deleted
+GROUP BY u.user_id, username, quota_bytes
+"""
