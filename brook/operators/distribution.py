@@ -40,6 +40,7 @@ def cumulative_distribution(
     counted: str | None = None,
     groups: Sequence[str] = (),
     buckets: int | None = None,
+    weight: str | None = None,
 ) -> DataFrame:
     """``groups..., key, rows, total, cumulative, share`` for each distinct key.
 
@@ -47,10 +48,10 @@ def cumulative_distribution(
     ``counted`` is None); ``cumulative`` counts those with a key null or <= this one (for the
     null key: the null key's rows); ``total`` counts all of them; ``share`` is
     ``(total - cumulative) / total`` and null when ``total`` is 0. With ``groups`` each group
-    has its own ordering and totals.
+    has its own ordering and totals. With ``weight`` a row counts as often as that column says.
     """
     checkpoint_root(df.sparkSession)
-    measure = F.count(F.col(counted)) if counted else F.count(F.lit(1))
+    measure = F.sum(weight) if weight else F.count(F.col(counted)) if counted else F.count(F.lit(1))
     per_key = df.groupBy(*groups, key).agg(measure.alias("rows"))
     order = [F.col(g).asc_nulls_first() for g in groups] + [F.col(key).asc_nulls_first()]
 
