@@ -9,6 +9,8 @@ from brook.functions.vectors import dense_values, sparse_parts
 from brook.operators.correlation import correlation_matrix, feature_columns
 from brook.operators.distribution import approx_tail_threshold, tail_threshold_summary, threshold_bands
 from brook.operators.keyed import keyed_sum
+from brook.operators.regression import LinearModel, fit_linear
+from brook.session import run_folder
 from brook.sources.text import read_table
 
 TAIL = 0.125
@@ -141,6 +143,21 @@ def feature_spearman_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return correlation_matrix(_feature_table(spark, tables_dir), [f"f{k}" for k in range(FEATURE_WIDTH)], "spearman")
 
 
+def feature_linear_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``row_id, actual, predicted``: feature 5 of each row, and what a linear model of the other features makes it.
+
+    Rows far from their prediction break the usual relation. The model is stored first and applied as stored.
+    """
+    values = dense_values(F.col("features"), FEATURE_WIDTH)
+    rows = _features(spark, tables_dir).select("row_id", *feature_columns(values, FEATURE_WIDTH))
+    for k in range(FEATURE_WIDTH):
+        rows = rows.where(F.abs(f"f{k}") < float("inf"))
+    path = f"{run_folder(spark, 'feature_linear_fit')}/model"
+    fit_linear(rows, "f5", [f"f{k}" for k in range(FEATURE_WIDTH) if k != 5]).save(spark, path)
+    model = LinearModel.load(spark, path)
+    return rows.select("row_id", F.col("f5").alias("actual"), model.predicted().alias("predicted"))
+
+
 def embedding_pearson_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``i, j, r``: Pearson matrix of the 64 embedding dimensions."""
     emb = read_table(spark, tables_dir, "embeddings").select("embedding")

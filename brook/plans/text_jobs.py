@@ -6,12 +6,20 @@ returns them. ``read_lines`` produces the same shape from real files.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections import Counter
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from brook.operators.correlation import correlation_of_blocks
 from brook.operators.wordcount import document_word_count, line_tokens, top_words, word_count
 from brook.sources.text import read_table
 
+#: Keywords of a file at most.
+KEYWORDS = 10
+
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "text_lines")
@@ -52,13 +60,49 @@ def documents_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return document_word_count(read_table(spark, tables_dir, "documents").select("text"), "text")
 
 
-def documents_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``doc_id, line_no, value``: documents cut into lines (1-based line numbers)."""
-    from brook.functions.text import document_lines
-
-    docs = read_table(spark, tables_dir, "documents")
-    return docs.select("doc_id", F.posexplode(document_lines("text")).alias("line_no", "value")).select(
-        "doc_id", (F.col("line_no") + 1).cast("int").alias("line_no"), "value"
+def file_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``file_name, rank, word, cnt, files, score``: the ten words that set each text file apart.
+
+    ``score`` is ``cnt * ln(F / files)``, with ``F`` files of which ``files`` hold the word. Words that all files
+    hold are no keywords. Spark ranks within each partition first, so few rows of a large file move.
+    """
+    lines = _lines(spark, tables_dir).select("file_name", "value")
+    counts = word_count(lines, "value", rule="whitespace", drop_empty=True, by=("file_name",))
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("files"))
+    total = lines.select("file_name").distinct().count()
+    score = F.round(F.col("cnt") * F.log(F.lit(float(total)) / F.col("files")), 6)
+    best = Window.partitionBy("file_name").orderBy(F.desc("score"), "word")
+    scored = counts.join(spread.where(F.col("files") < total), "word").withColumn("score", score)
+    ranked = scored.where("score > 0").withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= KEYWORDS)
+    return ranked.select("file_name", "rank", "word", "cnt", "files", "score")
+
+
+def word_correlation_matrix(spark: SparkSession, tables_dir: str, words: int = 1000) -> DataFrame:
+    """``word_a, word_b, r``: which of the most frequent words occur in the same documents.
+
+    Pearson correlations between how often each document holds the words, for each pair once, in byte order.
+    """
+    texts = read_table(spark, tables_dir, "documents").where(F.col("text").isNotNull()).select("text")
+    documents = texts.count()
+    # At most ``words`` rows reach the driver and the tasks.
+    frequent = sorted(top_words(word_count(texts, "text", rule="whitespace", drop_empty=True), words).collect(), key=lambda r: r["word"].encode())
+    if not frequent:
+        return spark.createDataFrame([], "word_a string, word_b string, r double")
+    places = {row["word"].encode(): i for i, row in enumerate(frequent)}
+
+    def occurrences(batch: pa.RecordBatch) -> np.ndarray:
+        out = np.zeros((len(batch), len(places)))
+        for row, text in enumerate(batch.column(0)):
+            # Bytes split at ASCII white space only.
+            for word, n in Counter(text.as_py().encode().split()).items():
+                if word in places:
+                    out[row, places[word]] = n
+        return out
+
+    matrix = correlation_of_blocks(texts, occurrences, [row["cnt"] / documents for row in frequent]).where("i < j")
+    named = F.broadcast(spark.createDataFrame([(i, row["word"]) for i, row in enumerate(frequent)], "place int, word string"))
+    return (
+        matrix.join(named.toDF("i", "word_a"), "i").join(named.toDF("j", "word_b"), "j").select("word_a", "word_b", "r")
     )
 
 
@@ -128,3 +172,20 @@ FROM (
 )
 GROUP BY word
 """
+
+FILE_KEYWORDS_SQL = f"""
+SELECT file_name, rank::INT AS rank, word, cnt, files, score
+FROM (
+    SELECT *, row_number() OVER (PARTITION BY file_name ORDER BY score DESC, word) AS rank
+    FROM (
+        SELECT *, round(cnt * ln((SELECT count(DISTINCT file_name) FROM text_lines) / files), 6) AS score
+        FROM (
+            SELECT file_name, word, count(*)::BIGINT AS cnt, (count(*) OVER (PARTITION BY word))::BIGINT AS files
+            FROM (SELECT file_name, unnest({_nonempty_tokens_sql('value')}) AS word FROM text_lines)
+            GROUP BY file_name, word
+        )
+    )
+    WHERE score > 0
+)
+WHERE rank <= 10
+"""
