@@ -29,8 +29,10 @@ def test_a_thousand_features(spark):
 
 def _words(folder):
     _, rows = duckdb_rows("SELECT text FROM documents WHERE text IS NOT NULL", folder)
-    texts = [Counter(text.encode().split()) for (text,) in rows]
-    return texts, sum(texts, Counter())
+    texts, total = [Counter(text.encode().split()) for (text,) in rows], Counter()
+    for text in texts:
+        total.update(text)
+    return texts, total
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
