@@ -2,7 +2,8 @@
 
 Each task writes one ``.warc.zst`` file. A Zstandard dictionary is built from the file's first records and
 stands in a skippable frame at its beginning; every record is a frame of its own, so that a reader needs only
-the dictionary and a record's place. Pages whose payload is archived already become ``revisit`` records.
+the dictionary and a record's place. Pages whose payload is archived already become ``revisit`` records; which
+these are is told by :mod:`brook.llm.exact_copies`, so it doesn't depend on how the pages are partitioned.
 
 Files are written to a folder that all executors share, under names that no other attempt uses; the index that
 is returned lists the files of attempts that succeeded.
@@ -23,7 +24,8 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brook.llm.frames import freeze
+from brook.llm.exact_copies import mark_exact_copies
+from brook.llm.frames import freeze, tidy
 
 #: The frame that holds the dictionary: its magic number is followed by its length.
 DICTIONARY_FRAME = 0x184D2A5D
@@ -93,16 +95,16 @@ def write_archive(pages: DataFrame, folder: str, date: str, page_id: str = "page
     The index has ``file``, ``offset`` and ``length`` of each record. It is written once, to the session's
     checkpoint folder, and fixed from then on.
     """
-    rows = pages.select(
-        F.monotonically_increasing_id().alias("row"),
-        F.col(page_id).cast("string").alias("page"),
-        F.struct(F.col(page_id).isNull().alias("absent"), F.col(page_id).alias("id"), F.monotonically_increasing_id().alias("row")).alias("order"),
-        F.col(url).cast("string").alias("url"),
-        F.coalesce(F.col(html), F.lit("")).alias("html"),
-    ).withColumn("digest", F.sha2("html", 256))
-    firsts = rows.where(F.octet_length("html") >= least).groupBy("digest").agg(F.min("order").alias("first"), F.count(F.lit(1)).alias("copies"))
-    again = firsts.where("copies > 1").select("digest", F.col("first.row").alias("first_row"), F.col("first.id").cast("string").alias("first_page"))
-    named = rows.join(again, "digest", "left").select("row", "page", "url", "html", "first_row", "first_page")
+    rows = pages.select(F.col(page_id).alias("page"), F.col(url).cast("string").alias("url"), F.coalesce(html, F.lit("")).alias("html"))
+    again = ~F.col("kept") & (F.octet_length("html") >= least)
+    named = mark_exact_copies(rows, text="html", doc_id="page").select(
+        F.col("page").cast("string").alias("page"),
+        "url",
+        "html",
+        "kept",
+        again.alias("again"),
+        F.col("keep_id").cast("string").alias("first_page"),
+    )
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, place = _open(folder)
@@ -125,10 +127,12 @@ def write_archive(pages: DataFrame, folder: str, date: str, page_id: str = "page
 
         for batch in batches:
             for row in batch.to_pylist():
-                refers = None
-                if row["first_row"] is not None and row["first_row"] != row["row"]:
-                    refers = f"urn:page:{quote(row['first_page'] or '')}:{row['first_row']}"
-                data = record(f"urn:page:{quote(row['page'] or '')}:{row['row']}", row["url"], row["html"].encode(), date, refers)
+                payload = row["html"].encode()
+                # The name of the record that revisits refer to follows from its page and payload, all others are their own.
+                digest = payload_digest(payload)
+                name_end = digest if row["kept"] else uuid.uuid4().hex
+                refers = f"urn:page:{quote(row['first_page'] or '')}:{digest}" if row["again"] else None
+                data = record(f"urn:page:{quote(row['page'] or '')}:{name_end}", row["url"], payload, date, refers)
                 waiting.append(data)
                 size += len(data)
                 if size >= TRAINING_BYTES:
@@ -143,7 +147,7 @@ def write_archive(pages: DataFrame, folder: str, date: str, page_id: str = "page
         if out is not None:
             out.close()
 
-    return freeze(named.mapInArrow(write, "file string, offset long, length long"), "archive-index")
+    return freeze(named.mapInArrow(tidy(write), "file string, offset long, length long"), "archive-index")
 
 
 def read_archive(index: DataFrame, folder: str) -> DataFrame:
@@ -181,4 +185,4 @@ def read_archive(index: DataFrame, folder: str) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out, strict=True), kinds, strict=True)], names=names)
 
     schema = "page_id string, record_type string, payload_bytes long, payload_digest string, refers_to string, payload binary"
-    return index.mapInArrow(read, schema)
+    return index.mapInArrow(tidy(read), schema)

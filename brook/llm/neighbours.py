@@ -80,7 +80,8 @@ def nearest_neighbours(
     all rows.
 
     Vectors that are null, zero, or hold nulls or non-finite numbers take no part, nor do rows without an
-    identifier. Shorter vectors count as ending in zeros. Repeated rows of one identifier appear once.
+    identifier. Shorter vectors count as ending in zeros. An identifier that several rows have appears once,
+    with the nearest of them.
     """
     numbers = F.col(vector)
     fine = numbers.isNotNull() & F.forall(numbers, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
@@ -116,14 +117,21 @@ def nearest_neighbours(
             q, x = (as_matrix(t["vector"].combine_chunks(), width) for t in (asked, held))
             q_ids, x_ids = (t["id"].to_numpy() for t in (asked, held))
             q_norms, x_norms = np.linalg.norm(q, axis=1), np.linalg.norm(x, axis=1)
+            # Where identifiers repeat, each has one place among the k best, that of its nearest row.
+            known, owner = np.unique(x_ids, return_inverse=True)
             for i in range(len(q)):
                 near = (x @ q[i]) / (x_norms * q_norms[i])
                 near[x_ids == q_ids[i]] = -2
-                edge = np.partition(near, -k)[-k] if len(near) > k else -1.5
+                best_of = near
+                if len(known) < len(near):
+                    best_of = np.full(len(known), -2.0)
+                    np.maximum.at(best_of, owner, near)
+                edge = np.partition(best_of, -k)[-k] if len(best_of) > k else -1.5
                 best = np.flatnonzero((near >= edge - 1e-12) & (near > -1.5))
                 # Row by row, so that equal vectors score alike wherever they stand.
                 exact = (x[best] * q[i]).sum(axis=1) / (x_norms[best] * q_norms[i])
-                order = np.lexsort((x_ids[best], -exact))[:k]
+                order = np.lexsort((x_ids[best], -exact))
+                order = order[np.sort(np.unique(x_ids[best][order], return_index=True)[1])][:k]
                 out["query_id"] += [q_ids[i]] * len(order)
                 out["vec_id"] += x_ids[best][order].tolist()
                 out["score"] += exact[order].tolist()
@@ -137,7 +145,8 @@ def nearest_neighbours(
             search, f"query_id {kind}, vec_id {kind}, score double"
         )
         order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-        return near.dropDuplicates(["query_id", "vec_id"]).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+        near = near.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+        return near.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 
     queries = rows.where("query").dropDuplicates(["id"])
     first = freeze(found(queries, signs, probes), "neighbours")
