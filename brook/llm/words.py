@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of text that are hashed in one go, unless a single text is longer.
-CHUNK = 1 << 20
+CHUNK = 1 << 18
 
 _FOLDED = np.arange(256, dtype=np.uint64)
 _FOLDED[65:91] += 32
