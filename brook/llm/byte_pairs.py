@@ -34,7 +34,7 @@ PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 WORDS_KEPT = 200_000
 
 #: Characters of texts that are encoded together, about, and of a text that are cut into words at a time.
-LOT = 1 << 24
+LOT = 1 << 23
 CUT = 1 << 20
 
 
@@ -248,10 +248,11 @@ def token_ids(text: Column, ranks: str, pattern: str = PATTERN) -> Column:
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         pairs = _from_file(ranks, pattern)
-        ids = list(pairs.encode(t.as_py() or "" for t in texts))
-        ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
-        out = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.int32), *ids])))
-        del ids
+        ids, ends = array("i"), [0]
+        for found in pairs.encode(t.as_py() or "" for t in texts):
+            ids.frombytes(found.tobytes())
+            ends.append(len(ids))
+        out = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(ids, np.int32)))
         release_memory()
         return out
 
