@@ -2,9 +2,10 @@
 
 Candidates are found by pattern. What a string looks like doesn't tell a working credential from an
 example that half the world has copied out of a manual, but who holds it does: the hashes of all
-candidates are counted by distinct owners and repositories over the whole corpus. A value that one
-owner alone holds looks live; one that many owners hold is an example. Long random-looking strings
-without a keyword beside them are reported only if they look live.
+candidates are counted by distinct owners and repositories over the whole corpus. A value that many
+owners hold, or that one owner has copied into many repositories, is an example; one that a single owner
+holds in few repositories looks live. Long random-looking strings without a keyword beside them are
+reported only if they look live.
 
 Built-in expressions only. Texts never leave the first stage: what is shuffled are hashes.
 """
@@ -31,8 +32,8 @@ RANDOM = (
 )
 SPANS = "array<struct<start:int,rank:int,kind:string,end:int,value:string>>"
 
-#: From so many owners on, a value is an example.
-EXAMPLE_OWNERS = 3
+#: From so many owners or so many repositories on, a value is an example.
+EXAMPLE_OWNERS, EXAMPLE_REPOSITORIES = 3, 10
 
 
 def _matches(text: Column, rank: int, kind: str, pattern: str, group: int, least: int) -> Column:
@@ -82,14 +83,17 @@ def scan_secrets(
     owner: str = "source",
     repository: str = "doc_id",
     example_owners: int = EXAMPLE_OWNERS,
+    example_repositories: int = EXAMPLE_REPOSITORIES,
 ) -> DataFrame:
     """A row for each row of ``docs`` with the secrets in its whole text.
 
     - ``doc_id``; ``n_assign``, ``n_access``, ``n_hex``: spans found by each pattern;
     - ``base_spans``: those spans as ``kind:start:end`` in code points, end exclusive, by start and then
       in the order of ``PATTERNS``, joined by commas;
-    - ``spans``: the same with the random-looking strings that a single owner holds and no pattern found;
-    - ``n_live``: spans whose value a single owner holds; ``n_example``: those that ``example_owners`` or more hold.
+    - ``spans``: the same with the random-looking strings that look live and that no pattern found;
+    - ``n_example``: spans whose value ``example_owners`` or more hold, or ``example_repositories`` or more contain;
+      ``n_live``: other spans whose value a single owner holds;
+    - ``most_repositories``: in how many repositories the most widespread of these values is.
 
     A null text has no secrets; rows with a null owner count as one owner, those with a null repository
     as one repository. Repeated rows each get their own result. Other columns of ``docs`` are not returned.
@@ -121,13 +125,15 @@ def scan_secrets(
         .groupBy("_value")
         .agg(F.count(F.lit(1)).alias("_owners"), F.sum("_repositories").alias("_repositories"))
     )
+    example = (F.col("_owners") >= example_owners) | (F.col("_repositories") >= example_repositories)
+    live = (F.col("_owners") == 1) & ~example
     judged = (
         held.join(owners, "_value")
         .groupBy("_row")
         .agg(
-            F.collect_list(F.when((F.col("_span.kind") == RANDOM[0]) & (F.col("_owners") == 1), F.col("_span"))).alias("_added"),
-            F.count_if((F.col("_owners") == 1)).alias("n_live"),
-            F.count_if(F.col("_owners") >= example_owners).alias("n_example"),
+            F.collect_list(F.when((F.col("_span.kind") == RANDOM[0]) & live, F.col("_span"))).alias("_added"),
+            F.count_if(live).alias("n_live"),
+            F.count_if(example).alias("n_example"),
             F.max("_repositories").alias("most_repositories"),
         )
     )
