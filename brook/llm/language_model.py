@@ -73,6 +73,26 @@ def _grams(tokens: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
     return keys
 
 
+def _distinct(keys: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct ``keys``, and the place of each key among them.
+
+    Numbers are sorted ten times as fast as their positions, so each position rides along in the lower bits of its
+    key. Few keys then stand in the wrong order, which the second sort mends in one pass.
+    """
+    bits = np.uint64(len(keys).bit_length())
+    order = np.sort(keys << np.uint64(64 - width) >> bits << bits | np.arange(len(keys), dtype=np.uint64))
+    order = (order & (np.uint64(1) << bits) - np.uint64(1)).astype(np.int64)
+    ordered = keys[order]
+    if (ordered[1:] < ordered[:-1]).any():
+        mended = np.argsort(ordered, kind="stable")
+        order, ordered = order[mended], ordered[mended]
+    new = np.ones(len(keys), dtype=bool)
+    new[1:] = ordered[1:] != ordered[:-1]
+    place = np.empty(len(keys), dtype=np.int32)
+    place[order] = np.cumsum(new, dtype=np.int32) - 1
+    return ordered[new], place
+
+
 def _squeeze(numbers: np.ndarray) -> bytes:
     """Bytes of equal weight stand together, which makes those of small numbers vanish."""
     planes = np.ascontiguousarray(numbers, np.uint64).view(np.uint8).reshape(-1, 8).T
@@ -125,12 +145,11 @@ class Routes:
             }
         )
 
-    @staticmethod
-    def _summed(table: pa.Table) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    def _summed(self, table: pa.Table) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
         """The distinct keys of some messages, how often they were seen in all, and the places of each message's keys."""
         seen = [_spread(x.as_py()) for x in table["seen"]]
         keys = [_unpack(x.as_py(), len(s)) for x, s in zip(table["keys"], seen)]
-        distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
+        distinct, place = _distinct(np.concatenate(keys), self.width)
         sums = np.bincount(place, weights=np.concatenate(seen), minlength=len(distinct)).astype(np.uint64)
         return distinct, sums, np.split(place, np.cumsum([len(k) for k in keys])[:-1])
 
@@ -238,16 +257,18 @@ def _model(width: int) -> tuple[Callable, Callable]:
     def learn(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         tokens, counts = _tokens(table["text"])
         starts = np.cumsum(counts) - counts
-        keys, place = np.unique(_grams(tokens, starts, width).ravel(), return_inverse=True)
         learned = np.tile(np.repeat(~table["held_out"].to_numpy().astype(bool), counts), (ORDER, 1))
         learned[2:, starts] = False
-        return keys, np.bincount(place, weights=learned.ravel(), minlength=len(keys))
+        # The lowest bit tells what was learned; keys leave room for it.
+        keys = np.sort((_grams(tokens, starts, width) << np.uint64(1) | learned).ravel())
+        firsts = np.flatnonzero(np.append(True, keys[1:] >> np.uint64(1) != keys[:-1] >> np.uint64(1)))
+        return keys[firsts] >> np.uint64(1), np.add.reduceat(keys & np.uint64(1), firsts)
 
     def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
         totals, stats = gathered(answers)
         tokens, counts = _tokens(texts["text"])
         starts = np.cumsum(counts) - counts
-        _, place = np.unique(_grams(tokens, starts, width).ravel(), return_inverse=True)
+        _, place = _distinct(_grams(tokens, starts, width).ravel(), width)
         grams = totals.astype(float)[place].reshape(ORDER, -1)
         known = grams[0]
         base = np.log10((known + 1) / (stats["tokens"] + stats["types"] + 1))
