@@ -25,6 +25,7 @@ from brook.streaming.counts import (
     windowed_counts,
     windowed_word_counts,
 )
+from brook.streaming.latest import keep_latest, latest_states
 from brook.streaming.messages import (
     consumed_offsets,
     log_lines,
@@ -210,6 +211,16 @@ def message_consumed_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return consumed_offsets(spark, f"{run}/offsets")
 
 
+def message_latest_by_key(spark: SparkSession, tables_dir: str, run: str | None = None) -> DataFrame:
+    """``topic, partition, key, offset, timestamp, value``: the latest message of each key, without deleted keys.
+
+    With the same ``run`` folder it takes up the messages that have come since its last run; without one it starts anew.
+    """
+    run = run or run_folder(spark, "message_latest_by_key")
+    finish(keep_latest(_messages(spark, tables_dir), f"{run}/states", f"{run}/checkpoint"))
+    return latest_states(spark, f"{run}/states")
+
+
 def message_running_count_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``topic, key, cnt``: final running count of messages per topic and decoded key."""
     keyed = _messages(spark, tables_dir).select("topic", decode_utf8("key").alias("key"))
@@ -345,6 +356,13 @@ SELECT topic, partition, (max("offset") + 1)::BIGINT AS next_offset, count(DISTI
 FROM topic_messages GROUP BY topic, partition
 """
 
+MESSAGE_LATEST_BY_KEY_SQL = """
+SELECT topic, partition, key, "offset", timestamp, value FROM (
+    SELECT DISTINCT * FROM topic_messages WHERE key IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY topic, partition, key ORDER BY "offset" DESC) = 1
+) WHERE value IS NOT NULL
+"""
+
 MESSAGE_RUNNING_COUNT_BY_KEY_SQL = f"""
 SELECT topic, {_decoded_sql('key')} AS key, count(*)::BIGINT AS cnt FROM topic_messages GROUP BY ALL
 """
