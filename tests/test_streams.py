@@ -241,6 +241,21 @@ def test_text_file_stream_counts_each_file_once_across_a_restart(spark, folder):
     assert run() == {"x": 3, "y": 2, "z": 1}
 
 
+def test_a_backlog_of_many_small_files_takes_few_batches(spark, folder):
+    from brook.sources.text import files_per_batch, text_file_stream
+
+    for n in range(50):
+        (Path(folder) / "files" / f"source={n}").mkdir(parents=True)
+        (Path(folder) / "files" / f"source={n}" / "part.txt").write_text(f"x w{n}\n", encoding="utf-8")
+    assert files_per_batch(spark, f"{folder}/files") == 8
+    size = files_per_batch(spark, f"{folder}/files", least=2, batches=4)
+    updates = running_word_counts(text_file_stream(spark, f"{folder}/files", size).select("value"))
+    finish(write_snapshots(updates, f"{folder}/out", f"{folder}/ck"))
+    snaps = read_snapshots(spark, f"{folder}/out", snapshot_schema(updates))
+    assert sorted(r.cnt for r in snaps.where("word = 'x'").collect()) == [13, 26, 39, 50]
+    assert latest_totals(snaps, ["word"], ["cnt"]).count() == 51
+
+
 def test_processing_time_windows_hold_every_token_twice(spark, folder):
     src = f"{folder}/in"
     _lines(src, 0, ["a b", "a"])
