@@ -256,6 +256,21 @@ def test_a_backlog_of_many_small_files_takes_few_batches(spark, folder):
     assert latest_totals(snaps, ["word"], ["cnt"]).count() == 51
 
 
+def test_a_single_writer_prints_each_window_from_few_rows(spark, folder, monkeypatch):
+    # Every tenth second has a line; all but the last of them are alike.
+    times = [dt.datetime(2026, 3, 2, 23, tzinfo=UTC) + dt.timedelta(seconds=10 * k) for k in range(720)]
+    _lines(f"{folder}/stream_lines.parquet", 0, ["it's  so"] * 719 + ["so so"], times=times)
+    monkeypatch.setattr(stream_jobs, "run_folder", lambda spark, job: f"{folder}/{job}")
+    rows = stream_jobs.sliding_word_count_lines(spark, folder).collect()
+    written = Path(folder, "sliding_word_count_lines", "lines").glob("part-*")
+    texts = [path.read_text(encoding="utf-8") for path in written]
+    assert len(texts) == 1 and sorted(texts[0].splitlines()) == sorted(r.line for r in rows)
+    assert len(rows) == 2 * (3 * 719 + 1)
+    monkeypatch.undo()
+    alike = stream_jobs.alike_counts(stream_jobs.sliding_word_count(spark, folder))
+    assert alike.count() == 7 and alike.agg(F.sum("times")).first()[0] == len(rows)
+
+
 def test_processing_time_windows_hold_every_token_twice(spark, folder):
     src = f"{folder}/in"
     _lines(src, 0, ["a b", "a"])
