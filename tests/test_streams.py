@@ -378,3 +378,21 @@ def test_windows_of_processing_time_close_when_later_lines_arrive(spark, folder)
         query.stop()
     rows = read_snapshots(spark, f"{folder}/out", snapshot_schema(updates)).where("word = 'p'").collect()
     assert len({r.window_start for r in rows}) == len(rows) == 2 and all(r.cnt == 1 for r in rows)
+
+
+def test_state_has_no_more_partitions_than_its_input_calls_for(spark, folder):
+    for n in range(3):
+        _lines(f"{folder}/stream_lines.parquet", n, [f"w{n} x"])
+    setting = "spark.sql.shuffle.partitions"
+    before, root = spark.conf.get(setting), Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    spark.conf.set(setting, "40")
+    try:
+        seen = set(root.glob("running_word_count_batch_snapshots/*"))
+        snaps = stream_jobs.running_word_count_batch_snapshots(spark, folder, max_files_per_trigger=1)
+        assert spark.conf.get(setting) == "40"
+    finally:
+        spark.conf.set(setting, before)
+    (run,) = set(root.glob("running_word_count_batch_snapshots/*")) - seen
+    state = [p for p in run.glob("checkpoint/state/0/*") if p.name.isdigit()]
+    assert len(state) == spark.sparkContext.defaultParallelism < 40
+    assert sorted((r.batch_id, r.cnt) for r in snaps.where("word = 'x'").collect()) == [(0, 1), (1, 2), (2, 3)]
