@@ -380,19 +380,38 @@ def test_windows_of_processing_time_close_when_later_lines_arrive(spark, folder)
     assert len({r.window_start for r in rows}) == len(rows) == 2 and all(r.cnt == 1 for r in rows)
 
 
-def test_state_has_no_more_partitions_than_its_input_calls_for(spark, folder):
-    for n in range(3):
-        _lines(f"{folder}/stream_lines.parquet", n, [f"w{n} x"])
+def _run_in_wide_session(spark, job, *args):
+    """The result of ``job`` in a session of 40 shuffle partitions, and how many partitions the state of its stream has."""
     setting = "spark.sql.shuffle.partitions"
     before, root = spark.conf.get(setting), Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    seen = set(root.glob(f"{job.__name__}/*"))
     spark.conf.set(setting, "40")
     try:
-        seen = set(root.glob("running_word_count_batch_snapshots/*"))
-        snaps = stream_jobs.running_word_count_batch_snapshots(spark, folder, max_files_per_trigger=1)
+        result = job(spark, *args)
         assert spark.conf.get(setting) == "40"
     finally:
         spark.conf.set(setting, before)
-    (run,) = set(root.glob("running_word_count_batch_snapshots/*")) - seen
-    state = [p for p in run.glob("checkpoint/state/0/*") if p.name.isdigit()]
-    assert len(state) == spark.sparkContext.defaultParallelism < 40
+    (run,) = set(root.glob(f"{job.__name__}/*")) - seen
+    return result, len([p for p in run.glob("checkpoint/state/0/*") if p.name.isdigit()])
+
+
+def test_state_has_no_more_partitions_than_its_input_calls_for(spark, folder):
+    for n in range(3):
+        _lines(f"{folder}/stream_lines.parquet", n, [f"w{n} x"], times=[dt.datetime(2026, 3, 2, n, tzinfo=UTC)])
+    cores = spark.sparkContext.defaultParallelism
+    assert cores < 40
+    snaps, partitions = _run_in_wide_session(spark, stream_jobs.running_word_count_batch_snapshots, folder, 1)
+    assert partitions == cores
     assert sorted((r.batch_id, r.cnt) for r in snaps.where("word = 'x'").collect()) == [(0, 1), (1, 2), (2, 3)]
+    closed, partitions = _run_in_wide_session(spark, stream_jobs.sliding_word_count_watermarked, folder, "10 seconds", 1)
+    assert partitions == cores
+    assert sorted((r.word, r.cnt) for r in closed.collect()) == [("w0", 1)] * 2 + [("w1", 1)] * 2 + [("x", 1)] * 4
+
+
+def test_state_of_a_file_stream_fits_its_files(spark, folder):
+    Path(folder, "files").mkdir()
+    for n in range(3):
+        Path(folder, "files", f"{n}.txt").write_text(f"w{n} x", encoding="utf-8")
+    counts, partitions = _run_in_wide_session(spark, stream_jobs.running_word_count_of_files, f"{folder}/files", 1)
+    assert partitions == spark.sparkContext.defaultParallelism < 40
+    assert {(r.word, r.cnt) for r in counts.collect()} == {("w0", 1), ("w1", 1), ("w2", 1), ("x", 3)}
